@@ -100,3 +100,25 @@ def group_sizes(df: DataFrame, by: list[str], name: str = "group_rows") -> DataF
 def sorted_column(df: DataFrame, cols: list[str | Column]) -> DataFrame:
     """Sort for presentation; a range-partitioned global sort, never a single task."""
     return df.orderBy(*cols)
+
+
+def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float], by: list[str] | None = None) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics at rank ``(n - 1) q``, per ``by`` group.
+
+    Positions come from ``row_positions``; only the two rows around each rank are kept, so no group's values are
+    gathered in one place. Returns ``(by..., n, <name>...)`` for the named quantiles.
+    """
+    by = by or []
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = row_positions(vals.withColumn("_tie", F.monotonically_increasing_id()), ["_v", "_tie"], by, "_pos")
+    sized = group_sizes(ranked, by, "_n") if by else ranked.withColumn("_n", F.lit(vals.count()))
+    picks = []
+    for name, q in qs.items():
+        r = (F.col("_n") - 1) * F.lit(q)
+        lo, hi = F.floor(r), F.ceil(r)
+        frac = r - lo
+        contrib = (F.when(F.col("_pos") == lo, F.col("_v") * (1 - frac)).otherwise(F.lit(0.0))
+                   + F.when(F.col("_pos") == hi, F.col("_v") * frac).otherwise(F.lit(0.0)))
+        near = (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        picks.append(F.sum(F.when(near, contrib)).alias(name))
+    return sized.groupBy(*by).agg(F.first("_n").cast("bigint").alias("n"), *picks)

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import drift as D
+from driftwood.operators import evaluation as EV
+from driftwood.operators import features as FS
+from driftwood.operators import histograms as H
+from driftwood.operators import joins as J
+from driftwood.operators import quality as Q
 from driftwood.operators.features import classify_features, drop_null_rows
 from driftwood.sources import envelopes as E
 from driftwood.sources.files import read_named, write_table
@@ -126,3 +131,175 @@ def psi_drift(spark: SparkSession, tables: str, start=None, end=None) -> DataFra
     return out.select("feature_name", F.lit(D.PSI).alias("metric_name"), "metric_value",
                       F.col("baseline_count").cast("bigint").alias("baseline_count"),
                       F.col("target_count").cast("bigint").alias("target_count"))
+
+
+def feature_types(spark: SparkSession, tables: str):
+    """Feature types decided on the baseline rows that have every feature."""
+    return classify_features(drop_null_rows(baseline(spark, tables).select(*FEATURES), FEATURES), FEATURES)
+
+
+def feature_histograms(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Baseline and production histograms per feature on shared bins; NULL values are skipped per feature."""
+    feats = feature_types(spark, tables)
+    base = baseline(spark, tables).select(*FEATURES)
+    prod = production(spark, tables, start, end).select(*FEATURES)
+    return H.feature_histograms(base, prod, feats)
+
+
+def feature_histograms_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
+    """Write the bin edges and one histogram table per side."""
+    feats = feature_types(spark, tables)
+    base = baseline(spark, tables).select(*FEATURES)
+    prod = production(spark, tables, start, end).select(*FEATURES)
+    edges = H.numeric_edges(base, prod, feats)
+    write_table(edges, f"{out}/bin_edges")
+    hist = H.feature_histograms(base, prod, feats)
+    for side in (D.BASE, D.PROD):
+        write_table(hist.filter(F.col("side") == side), f"{out}/{side}_histogram")
+
+
+def select_features(spark: SparkSession, tables: str, mode: str = "all", names: list[str] | None = None
+                    ) -> DataFrame:
+    """Features shared by the baseline and the production records, all of them or a named subset."""
+    chosen = FS.select_features(baseline(spark, tables), production(spark, tables), NON_FEATURES, mode, names)
+    return spark.createDataFrame(chosen, "feature_name string, data_type string")
+
+
+def impute_features(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Production records with NULL numbers set to the column median and NULL categories to the column mode."""
+    feats = feature_types(spark, tables)
+    prod = production(spark, tables, start, end).select("correlation_key", *FEATURES)
+    return FS.impute(prod, feats)
+
+
+def data_quality_signal(spark: SparkSession, tables: str, start=None, end=None, tolerance: float = 0.5
+                        ) -> DataFrame:
+    """NULL, type-error and out-of-bounds rates per feature on both sides, thresholds from baseline rates."""
+    feats = feature_types(spark, tables)
+    base = baseline(spark, tables).select(*FEATURES)
+    prod = production(spark, tables, start, end).select(*FEATURES)
+    return Q.quality_signal(base, prod, feats, tolerance)
+
+
+def data_quality_signal_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
+    """Write the baseline profile, the metric table and the breached rows as alerts."""
+    feats = feature_types(spark, tables)
+    base = baseline(spark, tables).select(*FEATURES)
+    write_table(Q.profile(base, feats), f"{out}/baseline_profile")
+    write_table(Q.profile_domain(base, feats), f"{out}/baseline_domain")
+    metrics = data_quality_signal(spark, tables, start, end)
+    write_table(metrics, f"{out}/metrics")
+    write_table(metrics.filter("breached"), f"{out}/alerts")
+
+
+def prediction_drift_signal(spark: SparkSession, tables: str, start=None, end=None, threshold: float = 0.5
+                            ) -> DataFrame:
+    """Jensen-Shannon distance of the predicted label against the baseline label distribution."""
+    base = baseline(spark, tables).select(F.col("label").alias("predicted_label"))
+    prod = collect_prediction_logs(spark, tables, start, end, validate=False).select("predicted_label")
+    long = D.categorical_long(base, ["predicted_label"], D.BASE).unionByName(
+        D.categorical_long(prod, ["predicted_label"], D.PROD))
+    js = D.js_from_counts(D.side_counts(long, ["feature_name"], "value"), ["feature_name"])
+    return js.select("feature_name", F.lit(D.JS).alias("metric_name"), "metric_value",
+                     F.lit(threshold).alias("threshold_value"), (F.col("metric_value") > threshold).alias("breached"),
+                     F.col("baseline_count").cast("bigint").alias("baseline_count"),
+                     F.col("target_count").cast("bigint").alias("target_count"))
+
+
+def prediction_drift_signal_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
+    metrics = prediction_drift_signal(spark, tables, start, end)
+    write_table(metrics, f"{out}/metrics")
+    write_table(metrics.filter("breached"), f"{out}/alerts")
+
+
+def join_inputs_outputs(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Production inputs joined with their predictions on the request record key."""
+    inputs = production(spark, tables, start, end).select("correlation_key", "time", "source", *FEATURES)
+    outputs = collect_prediction_logs(spark, tables, start, end, validate=False).select(
+        "correlation_key", *E.OUTPUT_FIELDS)
+    return J.join_logs(inputs, "correlation_key", outputs, "correlation_key")
+
+
+def join_inputs_outputs_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
+    write_table(join_inputs_outputs(spark, tables, start, end), out)
+
+
+def ground_truth(spark: SparkSession, tables: str) -> DataFrame:
+    return read_named(spark, tables, "ground_truth")
+
+
+def labels_as_of(spark: SparkSession, tables: str, start=None, end=None, delay_hours: int = 48) -> DataFrame:
+    """Each prediction record with the latest label known ``delay_hours`` after its time."""
+    preds = collect_prediction_logs(spark, tables, start, end, validate=False).select(
+        "correlation_key", (F.col("time") + F.expr(f"INTERVAL {int(delay_hours)} HOURS")).alias("observed_at"),
+        "predicted_label")
+    return J.labels_as_of(preds, ground_truth(spark, tables), "observed_at").select(
+        "correlation_key", "observed_at", "predicted_label", "actual_label", "labelled_at")
+
+
+def labelled_predictions(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Prediction records paired with their latest non-NULL label."""
+    preds = collect_prediction_logs(spark, tables, start, end, validate=False)
+    labels = J.latest_labels(ground_truth(spark, tables)).filter(F.col("actual_label").isNotNull())
+    return J.join_logs(preds, "correlation_key", labels, "correlation_key")
+
+
+def model_performance_signal(spark: SparkSession, tables: str, start=None, end=None,
+                             thresholds: dict[str, float] | None = None) -> DataFrame:
+    """Accuracy and macro precision and recall against delayed labels; breached below a given threshold."""
+    pairs = labelled_predictions(spark, tables, start, end)
+    m = EV.performance_metrics(pairs, "actual_label", "predicted_label")
+    return _with_thresholds(m, thresholds or {}, lower_is_worse=True).select(
+        "metric_name", "metric_value", "threshold_value", "breached", "n_pairs")
+
+
+def model_performance_signal_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
+    write_table(labelled_predictions(spark, tables, start, end), f"{out}/joined")
+    write_table(model_performance_signal(spark, tables, start, end), f"{out}/metrics")
+
+
+def _with_thresholds(metrics: DataFrame, thresholds: dict[str, float], lower_is_worse: bool) -> DataFrame:
+    t = F.coalesce(*[F.when(F.col("metric_name") == k, F.lit(float(v))) for k, v in thresholds.items()],
+                   F.lit(None).cast("double")) if thresholds else F.lit(None).cast("double")
+    out = metrics.withColumn("threshold_value", t)
+    cmp = (F.col("metric_value") < F.col("threshold_value")) if lower_is_worse else (
+        F.col("metric_value") > F.col("threshold_value"))
+    return out.withColumn("breached", F.when(F.col("threshold_value").isNull(), F.lit(None).cast("boolean"))
+                          .otherwise(cmp))
+
+
+def classification_report(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Per-class and averaged precision, recall and F1 with accuracy, against the latest labels."""
+    pairs = labelled_predictions(spark, tables, start, end)
+    return EV.classification_report(pairs, "actual_label", "predicted_label")
+
+
+def confusion_matrix(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Counts per actual and predicted class, empty cells included."""
+    pairs = labelled_predictions(spark, tables, start, end)
+    return EV.confusion_matrix(pairs, "actual_label", "predicted_label")
+
+
+def labelled_requests(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Joined inputs and predictions with their latest non-NULL label."""
+    rows = join_inputs_outputs(spark, tables, start, end)
+    labels = J.latest_labels(ground_truth(spark, tables)).filter(F.col("actual_label").isNotNull())
+    return rows.join(labels, "correlation_key")
+
+
+def fairness_metrics(spark: SparkSession, tables: str, start=None, end=None, sensitive: str = "country",
+                     positive: str = "approve") -> DataFrame:
+    """Accuracy, error and selection rate per sensitive group with their spread; NULL forms ``<null>``."""
+    rows = labelled_requests(spark, tables, start, end)
+    group = F.coalesce(F.col(sensitive).cast("string"), F.lit("<null>"))
+    correct = F.col("predicted_label") == F.col("actual_label")
+    selected = F.coalesce(F.col("predicted_label") == F.lit(positive), F.lit(False))
+    return EV.fairness(rows, group, F.coalesce(correct, F.lit(False)), selected)
+
+
+def cohort_metrics(spark: SparkSession, tables: str, start=None, end=None, categorical: str = "channel",
+                   numerical: str = "txn_amount") -> DataFrame:
+    """Population and accuracy per cohort of a categorical and a numerical feature."""
+    rows = labelled_requests(spark, tables, start, end)
+    correct = F.coalesce(F.col("predicted_label") == F.col("actual_label"), F.lit(False))
+    return EV.cohort_accuracy(rows, correct, categorical, numerical)
