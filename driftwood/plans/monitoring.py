@@ -6,9 +6,12 @@ DataFrame. ``*_job`` variants also write their outputs and alerts below an outpu
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators import alerts as A
 from driftwood.operators import drift as D
 from driftwood.operators import evaluation as EV
 from driftwood.operators import features as FS
@@ -19,6 +22,8 @@ from driftwood.operators.features import classify_features, drop_null_rows
 from driftwood.sources import envelopes as E
 from driftwood.sources.files import read_named, write_table
 
+log = logging.getLogger(__name__)
+
 # The model's input features, in the order the records carry them.
 FEATURES = E.INPUT_FIELDS
 # Columns that identify or time a row and are never monitored.
@@ -303,3 +308,39 @@ def cohort_metrics(spark: SparkSession, tables: str, start=None, end=None, categ
     rows = labelled_requests(spark, tables, start, end)
     correct = F.coalesce(F.col("predicted_label") == F.col("actual_label"), F.lit(False))
     return EV.cohort_accuracy(rows, correct, categorical, numerical)
+
+
+def signal_metrics(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Metric rows of every monitoring signal, tagged by signal; ``feature_name`` is '' where there is none."""
+    from driftwood.plans import tracing
+
+    cols = ["signal", "feature_name", "metric_name", "metric_value", "threshold_value"]
+    drift = data_drift_signal(spark, tables, start, end).select(F.lit("data_drift").alias("signal"), *cols[1:])
+    pred = prediction_drift_signal(spark, tables, start, end).select(F.lit("prediction_drift").alias("signal"),
+                                                                     *cols[1:])
+    quality = data_quality_signal(spark, tables, start, end).select(
+        F.lit("data_quality").alias("signal"), "feature_name", "metric_name",
+        F.col("target_value").alias("metric_value"), "threshold_value")
+    perf = model_performance_signal(spark, tables, start, end).select(
+        F.lit("model_performance").alias("signal"), F.lit("").alias("feature_name"), "metric_name",
+        "metric_value", "threshold_value")
+    gen = tracing.generation_quality_signal(spark, tables).select(
+        F.lit("generation_quality").alias("signal"), F.lit("").alias("feature_name"), "metric_name",
+        "metric_value", "threshold_value")
+    return drift.unionByName(pred).unionByName(quality).unionByName(perf).unionByName(gen)
+
+
+def threshold_breaches(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Metric rows of all monitoring signals that breach their threshold in the worse direction."""
+    return A.breaches(signal_metrics(spark, tables, start, end))
+
+
+def threshold_breaches_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> list[str]:
+    """Write the breaching rows and return one alert text per breaching signal."""
+    rows = threshold_breaches(spark, tables, start, end)
+    write_table(rows, out)
+    found = spark.read.parquet(out).groupBy("signal").agg(F.count(F.lit(1)).alias("n")).collect()
+    alerts = [f"signal {r['signal']} breached {r['n']} thresholds" for r in found]
+    for a in alerts:
+        log.warning(a)
+    return alerts
