@@ -1,0 +1,19 @@
+"""Jobs over a folder of Parquet tables, one module per workflow.
+
+The ``.sql`` files beside the modules are DuckDB statements that restate some queries independently, for checking
+their results; each computes what its name says over the tables registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """The text of ``<name>.sql`` in this package."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def composed(name: str) -> str:
+    """A statement with ``__PREDICTIONS__`` replaced by the prediction-record statement."""
+    return statement(name).replace("__PREDICTIONS__", statement("prediction_records"))
