@@ -42,21 +42,24 @@ def _with_buckets(df: DataFrame, by: list[str], order: str, buckets: int) -> Dat
     return joined.withColumn(_BUCKET, F.coalesce(bucket, F.lit(0))).drop(_CUTS)
 
 
-def running_totals(df: DataFrame, by: list[str], order: str, cols: list[str], buckets: int | None = None,
-                   next_order: str | None = None) -> DataFrame:
-    """Adds ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group with ``order`` at most the row's.
+def running_totals(df: DataFrame, by: list[str], order: str | list[str], cols: list[str],
+                   buckets: int | None = None, next_order: str | None = None) -> DataFrame:
+    """Adds ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group up to and including the row.
 
-    ``order`` values must be unique within a group (aggregate to distinct values first). With ``next_order`` the
-    result also holds the next larger order value of the group, NULL for the largest.
+    ``order`` is one column or a list whose first column is numeric and decides the buckets; later columns break
+    ties, and together they should be unique within a group. With ``next_order`` the result also holds the next
+    larger value of the first order column, NULL for the largest (meaningful when that column is unique).
     """
+    order = [order] if isinstance(order, str) else list(order)
+    key = order[0]
     nb = buckets or _default_buckets(df)
-    b = _with_buckets(df, by, order, nb)
+    b = _with_buckets(df, by, key, nb)
     part = [*by, _BUCKET]
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = b.select("*", *[F.sum(c).over(w).alias(f"_local_{c}") for c in cols])
     if next_order:
-        local = local.withColumn("_next_local", F.lead(order).over(Window.partitionBy(*part).orderBy(order)))
-    totals = b.groupBy(*part).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols], F.min(order).alias("_bmin"))
+        local = local.withColumn("_next_local", F.lead(key).over(Window.partitionBy(*part).orderBy(*order)))
+    totals = b.groupBy(*part).agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols], F.min(key).alias("_bmin"))
     wb = Window.partitionBy(*by).orderBy(_BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -65,12 +68,11 @@ def running_totals(df: DataFrame, by: list[str], order: str, cols: list[str], bu
         F.lead("_bmin").over(wb).alias("_next_bucket_min"),
     )
     out = local.join(offsets, part, "left")
-    out = out.select(
+    return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols],
         *([F.coalesce("_next_local", "_next_bucket_min").alias(next_order)] if next_order else []),
     )
-    return out
 
 
 def row_positions(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "position",

@@ -18,6 +18,7 @@ from driftwood.operators import features as FS
 from driftwood.operators import histograms as H
 from driftwood.operators import joins as J
 from driftwood.operators import quality as Q
+from driftwood.operators import sliced as SL
 from driftwood.operators.features import classify_features, drop_null_rows
 from driftwood.sources import envelopes as E
 from driftwood.sources.files import read_named, write_table
@@ -344,3 +345,32 @@ def threshold_breaches_job(spark: SparkSession, tables: str, out: str, start=Non
     for a in alerts:
         log.warning(a)
     return alerts
+
+
+def drift_by_source(spark: SparkSession, tables: str, start=None, end=None, min_rows: int = 100,
+                    threshold: float = 0.5) -> DataFrame:
+    """The default drift measure per feature for each deployment source against the whole baseline.
+
+    Sources with fewer than ``min_rows`` complete production rows are left out. The baseline is never copied per
+    source: see ``operators.sliced``.
+    """
+    base, prod, feats = complete_sides(spark, tables, start, end)
+    big = prod.groupBy("source").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
+    prod = prod.join(big.select("source"), "source", "left_semi")
+    num = [f.name for f in feats if f.data_type == D.NUMERICAL]
+    cat = [f.name for f in feats if f.data_type == D.CATEGORY]
+    parts = []
+    if num:
+        w = SL.sliced_wasserstein(D.numeric_long(base, num, D.BASE), D.numeric_long(prod, num, D.PROD, ["source"]),
+                                  "source")
+        parts.append(w.withColumn("metric_name", F.lit(D.WASSERSTEIN)))
+    if cat:
+        js = SL.sliced_js(D.categorical_long(base, cat, D.BASE), D.categorical_long(prod, cat, D.PROD, ["source"]),
+                          "source")
+        parts.append(js.withColumn("metric_name", F.lit(D.JS)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("source", "feature_name", "metric_name", "metric_value",
+                      (F.col("metric_value") > threshold).alias("breached"),
+                      F.col("target_count").cast("bigint").alias("target_count"))
