@@ -40,7 +40,12 @@ def distinct_spans(raw: DataFrame) -> DataFrame:
 
 def normalize_spans(raw: DataFrame) -> DataFrame:
     """Typed spans: repeats once, both times parsed (rows where either fails are dropped), ids promoted."""
-    s = with_span_fields(distinct_spans(raw))
+    return normalize_spans_stream(distinct_spans(raw))
+
+
+def normalize_spans_stream(raw: DataFrame) -> DataFrame:
+    """The row-wise part of ``normalize_spans``: times parsed and ids promoted, usable on a stream."""
+    s = with_span_fields(raw)
     s = s.select(
         "trace_id", "span_id", "parent_id", "name",
         parse_span_time(F.col("start_time")).alias("start_time"),
