@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.operators import actions as ACT
 from driftwood.operators import ratings as R
 from driftwood.operators import traces as TR
 from driftwood.operators import usage as U
@@ -142,3 +143,27 @@ def token_statistics_signal(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_statistics_signal_job(spark: SparkSession, tables: str, out: str) -> None:
     write_table(token_statistics_signal(spark, tables), out)
+
+
+def problem_traffic_groups(spark: SparkSession, tables: str, metrics: list[str] | None = None, topics: int = 5,
+                           seed: int = 0) -> DataFrame:
+    """Traces labelled bad (a rating below 4) or good (all 5), good ones sampled down to the bad count, and the
+    bad ones grouped into question topics."""
+    m = metrics or R.QUALITY_METRICS
+    labels = ACT.balanced(ACT.quality_labels(judge_ratings(spark, tables), m), seed)
+    questions = expand_trace_io(spark, tables).select("trace_id", "question")
+    rows = labels.join(questions, "trace_id", "left")
+    bad = ACT.topic_groups(rows.filter(F.col("quality") == "bad"), "question", topics, seed)
+    good = rows.filter(F.col("quality") == "good").withColumn("topic", F.lit(None).cast("int"))
+    return bad.unionByName(good).select("trace_id", "quality", F.col("worst").alias("worst_rating"), "topic",
+                                        "question")
+
+
+def action_analyzer(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:
+    """Retrieval indexes that explain poor generation quality, with detectors, confidence and sample traces."""
+    ratings = judge_ratings(spark, tables)
+    pairs = R.trace_pairs(ratings, metric)
+    index = trace_indexes(spark, tables)
+    found = ACT.findings(R.low_retrieval(pairs, index), R.rank_sum_test(pairs, index))
+    samples = ACT.finding_samples(found, pairs, index)
+    return ACT.merged_actions(found, samples, ACT.dedupe(found, samples))
