@@ -374,3 +374,55 @@ def drift_by_source(spark: SparkSession, tables: str, start=None, end=None, min_
     return out.select("source", "feature_name", "metric_name", "metric_value",
                       (F.col("metric_value") > threshold).alias("breached"),
                       F.col("target_count").cast("bigint").alias("target_count"))
+
+
+def out_of_bounds_samples(spark: SparkSession, tables: str, per_feature: int = 5, start=None, end=None
+                          ) -> DataFrame:
+    """``(feature_name, samples)``: keys of a few production records outside the baseline profile per feature."""
+    feats = feature_types(spark, tables)
+    base = baseline(spark, tables).select(*FEATURES)
+    prod = production(spark, tables, start, end).select("correlation_key", *FEATURES)
+    bounds = Q.profile_bounds(base, feats)
+    domain = Q.profile_domain(base, feats)
+    num = [f.name for f in feats if f.data_type == D.NUMERICAL]
+    cat = [f.name for f in feats if f.data_type == D.CATEGORY]
+    n = (D.numeric_long(prod, num, D.PROD, ["correlation_key"]).join(F.broadcast(bounds), "feature_name")
+         .filter((F.col("x") < F.col("min_value")) | (F.col("x") > F.col("max_value")))
+         .select("feature_name", "correlation_key"))
+    c = (D.categorical_long(prod, cat, D.PROD, ["correlation_key"]).join(domain, ["feature_name", "value"],
+                                                                         "left_anti")
+         .select("feature_name", "correlation_key"))
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("feature_name").orderBy("correlation_key")
+    top = n.unionByName(c).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per_feature)
+    return top.groupBy("feature_name").agg(F.array_sort(F.collect_list("correlation_key")).alias("samples"))
+
+
+def signal_report(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """One JSON report per signal: per feature its metrics, baseline and target histograms and sample records."""
+    drift = data_drift_signal(spark, tables, start, end).select(
+        F.lit("data_drift").alias("signal"), "feature_name", "data_type", "metric_name", "metric_value",
+        "threshold_value", "breached")
+    quality = data_quality_signal(spark, tables, start, end).select(
+        F.lit("data_quality").alias("signal"), "feature_name", "data_type", "metric_name",
+        F.col("target_value").alias("metric_value"), "threshold_value", "breached")
+    metrics = drift.unionByName(quality).groupBy("signal", "feature_name", "data_type").agg(
+        F.map_from_entries(F.collect_list(F.struct("metric_name", F.struct(
+            F.col("metric_value").alias("value"), F.col("threshold_value").alias("threshold"),
+            "breached")))).alias("metrics"))
+    hist = feature_histograms(spark, tables, start, end)
+    bucket = F.struct("lower_bound", "feature_bucket", "upper_bound", "bucket_count")
+    hists = hist.groupBy("feature_name").agg(
+        F.array_sort(F.collect_list(F.when(F.col("side") == D.BASE, bucket))).alias("baseline_histogram"),
+        F.array_sort(F.collect_list(F.when(F.col("side") == D.PROD, bucket))).alias("target_histogram"))
+    samples = out_of_bounds_samples(spark, tables, start=start, end=end)
+    per_feature = (metrics.join(hists, "feature_name", "left").join(samples, "feature_name", "left")
+                   .withColumn("samples", F.coalesce("samples", F.array().cast("array<string>"))))
+    by_name = (lambda a, b: F.when(a["feature_name"] < b["feature_name"], -1)
+               .when(a["feature_name"] > b["feature_name"], 1).otherwise(0))
+    doc = per_feature.groupBy("signal").agg(F.array_sort(F.collect_list(F.struct(
+        "feature_name", "data_type", "metrics", "baseline_histogram", "target_histogram", "samples")), by_name)
+        .alias("features"))
+    return doc.select("signal", F.size("features").alias("n_features"),
+                      F.to_json(F.struct("signal", "features")).alias("report"))
