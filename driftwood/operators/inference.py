@@ -224,3 +224,109 @@ def unbatch(batches: DataFrame, ids: str, results: str) -> DataFrame:
     """One row per input from ``(batch_id, ids, results)``: result ``j`` belongs to ``ids[j]``, not to arrival order."""
     return batches.select("batch_id", F.posexplode(F.arrays_zip(F.col(ids).alias("id"), F.col(results).alias("r")))
                           .alias("index", "z")).select("batch_id", "index", "z.id", "z.r")
+
+
+# Marker of the summary sections that a summarising teacher writes; the last one holds the answer.
+SUMMARY_MARK = "Denser_Summary"
+
+CHAT_SCHEMA = T.StructType([
+    T.StructField("conv_id", T.LongType()),
+    T.StructField("turn", T.LongType()),
+    T.StructField("role", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("answer_key", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+def answer_key(reply: str | None) -> str | None:
+    """The answer a teacher reply commits to: a JSON ``answer`` member, else the last summary section, else the
+    whole reply."""
+    if reply is None:
+        return None
+    try:
+        body = json.loads(reply)
+        if isinstance(body, dict) and "answer" in body:
+            return str(body["answer"])
+    except ValueError:
+        pass
+    if SUMMARY_MARK in reply:
+        return reply.rsplit(SUMMARY_MARK, 1)[1].lstrip(" :\n").strip()
+    return reply.strip()
+
+
+def distiller(teacher_factory: Callable[[], Callable]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function over ``(conv_id, messages)`` rows that regenerates every assistant turn.
+
+    The teacher sees the conversation up to each assistant turn (with earlier turns already regenerated) and
+    returns ``(status, reply)``; a conversation with any failed turn is marked ``failed``.
+    """
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        teacher = teacher_factory()
+        for frame in frames:
+            out = []
+            for conv_id, messages in zip(frame["conv_id"], frame["messages"]):
+                history, rows, ok = [], [], True
+                for m in messages:
+                    role, text, turn = m["role"], m["text"], m["turn"]
+                    if role == "assistant":
+                        code, reply = teacher(history)
+                        ok = ok and code == 200
+                        text = reply if code == 200 else None
+                        rows.append([conv_id, turn, role, text, answer_key(text)])
+                    else:
+                        rows.append([conv_id, turn, role, text, None])
+                    history.append({"role": role, "content": text})
+                status = "success" if ok else "failed"
+                out.extend(r + [status] for r in rows)
+            yield pd.DataFrame(out, columns=CHAT_SCHEMA.fieldNames())
+    return run
+
+
+def echo_teacher() -> Callable[[list[dict]], tuple[int, str]]:
+    """A deterministic local stand-in teacher: answers with a JSON reasoning and the last word of the question."""
+    def call(history: list[dict]) -> tuple[int, str]:
+        user = [h["content"] or "" for h in history if h["role"] == "user"]
+        words = (user[-1] if user else "").split()
+        return 200, json.dumps({"chain_of_thought": f"The question has {len(words)} words.",
+                                "answer": words[-1] if words else ""})
+    return call
+
+
+QA_SCHEMA = T.StructType([
+    T.StructField("chunk_id", T.StringType()),
+    T.StructField("qa_type", T.StringType()),
+    T.StructField("question", T.StringType()),
+    T.StructField("answer", T.StringType()),
+])
+QA_TYPES = ["short", "long", "summary", "boolean"]
+
+
+def question_writer(generator_factory: Callable[[], Callable]):
+    """A ``mapInPandas`` function over ``(chunk_id, content)`` rows: one question and answer per type and chunk."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gen = generator_factory()
+        for frame in frames:
+            out = []
+            for cid, content in zip(frame["chunk_id"], frame["content"]):
+                for kind in QA_TYPES:
+                    q, a = gen(content or "", kind)
+                    out.append((cid, kind, q, a))
+            yield pd.DataFrame(out, columns=QA_SCHEMA.fieldNames())
+    return run
+
+
+def extractive_generator() -> Callable[[str, str], tuple[str, str]]:
+    """A deterministic local stand-in question writer that quotes the chunk itself."""
+    def call(text: str, kind: str) -> tuple[str, str]:
+        body = text.split("\n\n", 1)[-1]
+        words = body.split()
+        first = " ".join(words[:8])
+        if kind == "short":
+            return f"Which word follows '{' '.join(words[:2])}'?", words[2] if len(words) > 2 else ""
+        if kind == "long":
+            return "What does the passage say first?", " ".join(words[:40])
+        if kind == "summary":
+            return "Summarise the passage.", first
+        return f"Does the passage mention '{words[-1] if words else ''}'?", "yes"
+    return call

@@ -225,3 +225,25 @@ def validate_distillation_data_job(spark: SparkSession, tables: str, out: str, m
     good = total - spark.read.parquet(out).count()
     if good < min_valid:
         raise ValueError(f"only {good} conversations are valid, {min_valid} are needed")
+
+
+def distill_conversations(spark: SparkSession, tables: str, teacher_factory=None, min_ratio: float = 0.0
+                          ) -> DataFrame:
+    """Assistant turns regenerated by a teacher model, with the answer key of each reply; failed chats dropped.
+
+    Only conversations that pass the shape rules are distilled. Fails when the share of successful
+    conversations is below ``min_ratio``.
+    """
+    from driftwood.operators import inference as INF
+
+    conv = read_named(spark, tables, "conversations")
+    good = conv.join(DS.conversation_errors(conv), "conv_id", "left_anti")
+    chats = good.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text")))
+                                        .alias("messages"))
+    out = chats.mapInPandas(INF.distiller(teacher_factory or INF.echo_teacher), INF.CHAT_SCHEMA)
+    if min_ratio > 0:
+        r = out.groupBy("conv_id").agg(F.first("status").alias("s")).agg(
+            F.avg((F.col("s") == "success").cast("double")).alias("ok")).first()["ok"] or 0.0
+        if r < min_ratio:
+            raise ValueError(f"only {r:.1%} of conversations were distilled, {min_ratio:.1%} are needed")
+    return out.filter(F.col("status") == "success").drop("status")
