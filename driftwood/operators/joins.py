@@ -56,3 +56,24 @@ def align_by_position(left: DataFrame, left_order: list[str], right: DataFrame,
     lp = row_positions(left, left_order, name="position")
     rp = row_positions(right, right_order, name="position")
     return lp.join(rp, "position", "full_outer")
+
+
+def nest_annotations(images: DataFrame, annotations: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per image with its annotations nested, boxes also scaled to ``[0, 1]`` by the image size.
+
+    ``images``: ``(image_id, width, height, ...)``; ``annotations``: ``(image_id, category_id, x, y, w, h,
+    caption, keypoints)`` in pixels; ``categories``: ``(category_id, name)``. Images without annotations keep an
+    empty list.
+    """
+    named = annotations.join(F.broadcast(categories.select("category_id", F.col("name").alias("category"))),
+                             "category_id", "left")
+    sized = named.join(images.select("image_id", "width", "height"), "image_id")
+    ann = F.struct(
+        "category_id", "category", "caption", "keypoints",
+        F.array("x", "y", "w", "h").alias("bbox"),
+        F.array((F.col("x") / F.col("width")), (F.col("y") / F.col("height")),
+                ((F.col("x") + F.col("w")) / F.col("width")), ((F.col("y") + F.col("h")) / F.col("height")))
+        .alias("bbox_normalized"))
+    per_image = sized.groupBy("image_id").agg(F.collect_list(ann).alias("annotations"))
+    return images.join(per_image, "image_id", "left").withColumn(
+        "annotations", F.coalesce("annotations", F.array().cast(per_image.schema["annotations"].dataType)))
