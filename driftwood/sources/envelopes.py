@@ -68,24 +68,30 @@ def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     return envelopes.dropDuplicates(["id"])
 
 
-def resolve_payloads(envelopes: DataFrame, payload_files: DataFrame, record_schema: str) -> DataFrame:
+def resolve_payloads(envelopes: DataFrame, payload_files: DataFrame, record_schema: str,
+                     dedupe: bool = True) -> DataFrame:
     """Adds ``records`` (the parsed payload array) and ``rejected`` (no parsable payload at all).
 
     An envelope without inline data takes the payload file whose ``path`` equals its ``dataref``; a missing file or
     one holding unparsable JSON rejects the envelope. An envelope with neither data nor dataref has no records but
-    is not rejected.
+    is not rejected. With ``dedupe``, envelopes delivered twice count once: the three kinds are split first and
+    each is de-duplicated by id on its own, which is equivalent because copies are identical rows, and shuffles
+    every envelope once instead of once per kind.
     """
+    def once(df: DataFrame) -> DataFrame:
+        return distinct_envelopes(df) if dedupe else df
+
     array_schema = f"array<struct<{record_schema}>>"
-    inline = envelopes.filter(F.col("data").isNotNull()).withColumn(
+    inline = once(envelopes.filter(F.col("data").isNotNull())).withColumn(
         "records", F.from_json("data", array_schema))
     files = payload_files.select(F.col("path").alias("_path"), F.col("content").alias("_content"))
     referenced = (
-        envelopes.filter(F.col("data").isNull() & F.col("dataref").isNotNull())
+        once(envelopes.filter(F.col("data").isNull() & F.col("dataref").isNotNull()))
         .join(files, F.col("dataref") == F.col("_path"), "left")
         .withColumn("records", F.from_json("_content", array_schema))
         .drop("_path", "_content")
     )
-    empty = envelopes.filter(F.col("data").isNull() & F.col("dataref").isNull()).withColumn(
+    empty = once(envelopes.filter(F.col("data").isNull() & F.col("dataref").isNull())).withColumn(
         "records", F.array().cast(array_schema))
     resolved = inline.unionByName(referenced).unionByName(empty)
     return resolved.withColumn("rejected", F.col("records").isNull())
@@ -128,8 +134,7 @@ def check_rejects(n: int, bad: int, what: str = "envelopes") -> None:
 def collect_records(envelopes: DataFrame, payload_files: DataFrame, record_schema: str, fields: list[str],
                     start=None, end=None, validate: bool = False) -> DataFrame:
     """Window, de-duplicate, resolve and flatten envelopes; ``validate`` runs the empty-window and reject checks."""
-    resolved = resolve_payloads(distinct_envelopes(window_envelopes(envelopes, start, end)), payload_files,
-                                record_schema)
+    resolved = resolve_payloads(window_envelopes(envelopes, start, end), payload_files, record_schema)
     if validate:
         check_rejects(*reject_summary(resolved))
     return flatten_records(resolved, fields)

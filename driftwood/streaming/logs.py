@@ -43,7 +43,7 @@ def envelope_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataF
 
 def _collector(payload_files: DataFrame, out: str, record_schema: str, fields: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = E.resolve_payloads(E.distinct_envelopes(batch), payload_files, record_schema)
+        resolved = E.resolve_payloads(batch, payload_files, record_schema)
         resolved = resolved.persist()
         E.flatten_records(resolved, fields).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
         resolved.filter("rejected").drop("records").write.mode("overwrite").parquet(

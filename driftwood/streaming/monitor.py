@@ -59,7 +59,7 @@ def binned_long(df: DataFrame, features: list[Feature], bins: dict, keys: list[s
 
 def _monitor(payload_files: DataFrame, features: list[Feature], bins: dict, out: str, lateness_h: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = E.resolve_payloads(batch, payload_files, E.INPUT_RECORD_SCHEMA)
+        resolved = E.resolve_payloads(batch, payload_files, E.INPUT_RECORD_SCHEMA, dedupe=False)
         records = E.flatten_records(resolved, E.INPUT_FIELDS).withColumn(
             "window_start", F.date_trunc("day", F.col("time")).cast("timestamp_ntz")).persist()
         counts = binned_long(records, features, bins, ["window_start"]).groupBy(
