@@ -15,5 +15,6 @@ def statement(name: str) -> str:
 
 
 def composed(name: str) -> str:
-    """A statement with ``__PREDICTIONS__`` replaced by the prediction-record statement."""
-    return statement(name).replace("__PREDICTIONS__", statement("prediction_records"))
+    """A statement with ``__PREDICTIONS__`` and ``__INPUTS__`` replaced by the record statements."""
+    return (statement(name).replace("__PREDICTIONS__", statement("prediction_records"))
+            .replace("__INPUTS__", statement("inference_records")))
