@@ -15,6 +15,9 @@ def statement(name: str) -> str:
 
 
 def composed(name: str) -> str:
-    """A statement with ``__PREDICTIONS__`` and ``__INPUTS__`` replaced by the record statements."""
-    return (statement(name).replace("__PREDICTIONS__", statement("prediction_records"))
+    """A statement with its shared parts filled in: ``__PREDICTIONS__`` and ``__INPUTS__`` (the record
+    statements), ``__BACKTEST__`` (the naive backtest) and ``__DEMAND__`` (the cleaned weekly demand)."""
+    text = statement(name).replace("__BACKTEST__", statement("naive_backtest"))
+    return (text.replace("__DEMAND__", statement("_demand_weeks").strip())
+            .replace("__PREDICTIONS__", statement("prediction_records"))
             .replace("__INPUTS__", statement("inference_records")))
