@@ -16,8 +16,10 @@ def statement(name: str) -> str:
 
 def composed(name: str) -> str:
     """A statement with its shared parts filled in: ``__PREDICTIONS__`` and ``__INPUTS__`` (the record
-    statements), ``__BACKTEST__`` (the naive backtest) and ``__DEMAND__`` (the cleaned weekly demand)."""
+    statements), ``__BACKTEST__`` (the naive backtest), ``__DEMAND__`` (the cleaned weekly demand) and
+    ``__COMPLETE__`` (baseline and production rows with every feature, in long form)."""
     text = statement(name).replace("__BACKTEST__", statement("naive_backtest"))
+    text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
     return (text.replace("__DEMAND__", statement("_demand_weeks").strip())
             .replace("__PREDICTIONS__", statement("prediction_records"))
             .replace("__INPUTS__", statement("inference_records")))
