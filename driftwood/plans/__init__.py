@@ -20,6 +20,8 @@ def composed(name: str) -> str:
     ``__COMPLETE__`` (baseline and production rows with every feature, in long form)."""
     text = statement(name).replace("__BACKTEST__", statement("naive_backtest"))
     text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
+    text = text.replace("__HITS__", statement("best_trace_hits"))
+    text = text.replace("__SPANS__", statement("clean_spans"))
     return (text.replace("__DEMAND__", statement("_demand_weeks").strip())
             .replace("__PREDICTIONS__", statement("prediction_records"))
             .replace("__INPUTS__", statement("inference_records")))
