@@ -21,6 +21,7 @@ def composed(name: str) -> str:
     text = statement(name).replace("__BACKTEST__", statement("naive_backtest"))
     text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
     text = text.replace("__HITS__", statement("best_trace_hits"))
+    text = text.replace("__LABELLED__", statement("_labelled").strip())
     text = text.replace("__SPANS__", statement("clean_spans"))
     return (text.replace("__DEMAND__", statement("_demand_weeks").strip())
             .replace("__PREDICTIONS__", statement("prediction_records"))
