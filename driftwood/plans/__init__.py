@@ -22,6 +22,10 @@ def composed(name: str) -> str:
     text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
     text = text.replace("__HITS__", statement("best_trace_hits"))
     text = text.replace("__LABELLED__", statement("_labelled").strip())
+    if "__TREES_BODY__" in text:
+        body = statement("span_trees").split("WITH RECURSIVE ", 1)[1]
+        head, final = body.rsplit("\nSELECT CASE WHEN k > 1", 1)
+        text = text.replace("__TREES_BODY__", head + ",\ntrees AS (SELECT CASE WHEN k > 1" + final.rstrip() + ")")
     text = text.replace("__SPANS__", statement("clean_spans"))
     return (text.replace("__DEMAND__", statement("_demand_weeks").strip())
             .replace("__PREDICTIONS__", statement("prediction_records"))
