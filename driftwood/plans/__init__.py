@@ -22,6 +22,8 @@ def composed(name: str) -> str:
     text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
     text = text.replace("__HITS__", statement("best_trace_hits"))
     text = text.replace("__LABELLED__", statement("_labelled").strip())
+    text = text.replace("__RATINGS__", statement("_ratings").strip())
+    text = text.replace("__LOOKUPS__", statement("retrieval_lookups"))
     if "__TREES_BODY__" in text:
         body = statement("span_trees").split("WITH RECURSIVE ", 1)[1]
         head, final = body.rsplit("\nSELECT CASE WHEN k > 1", 1)
