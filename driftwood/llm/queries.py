@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, mixing, packing
+from driftwood.llm import copies, language, mixing, packing, toxicity
 from driftwood.sources.files import read_named
 
+#: From this score on a document counts as toxic.
+TOXIC = 0.3
+
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, which row of its group of identical texts stays, and the digest of its text."""
@@ -22,3 +25,26 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in one mixture of all sources, weighted by the square root of their sizes."""
     return mixing.interleave(read_named(spark, tables, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """The part of the documents that an id falls in, from 0; NULL without an id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the documents that have one given."""
+    docs = read_named(spark, tables, "documents")
+    model = language.fit(docs.filter(_fold(5) != 0), "doc_id", "text", "lang")
+    return language.identify(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), F.col("language").alias("lang_pred"), "score",
+        "accepted")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is toxic, learnt from three quarters of the labelled ones."""
+    docs, labels = read_named(spark, tables, "documents"), read_named(spark, tables, "labels")
+    index = toxicity.fit(docs, labels.filter(_fold(4) != 2), "toxic")
+    return toxicity.score(docs, index).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
