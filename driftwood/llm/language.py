@@ -67,11 +67,11 @@ def fit(labelled: DataFrame, id: str, text: str, language: str, sample: int = 30
     The sample is taken by a hash of the id, so a repeated run learns the same. A cluster's radius is the distance
     of its farthest example and a tenth more. Returns None when no row has an id, a text and a language.
     """
-    usable = labelled.filter(F.col(text).rlike(r"\p{L}")).select(F.col(id).alias("id"), F.col(language).alias("language")
-                                                                 ).dropna().dropDuplicates(["id"])
+    usable = (labelled.filter(F.col(text).rlike(r"\p{L}")).select(F.col(id).alias("id"), F.col(language).alias("language"))
+              .dropna().dropDuplicates(["id"]))
     sizes = usable.groupBy("language").agg(F.count(F.lit(1)).alias("size"))
     spread = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) * F.col("size")
-    chosen = usable.join(sizes, "language").orderBy(spread, "id").limit(sample).select(F.col("id").alias("chosen"), "language")
+    chosen = usable.join(sizes, "language").orderBy(spread, "id").limit(sample).select("id", "language")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, language, mixing, packing, toxicity
+from driftwood.llm import copies, language, licences, mixing, packing, personal, toxicity
 from driftwood.sources.files import read_named
 
 #: From this score on a document counts as toxic.
@@ -48,3 +48,29 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score(docs, index).select(
         "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def _joined(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers in every document."""
+    docs = read_named(spark, tables, "documents")
+    kinds = F.transform("patterned", lambda s: s.kind)
+    counts = [(F.size("patterned") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    rank = F.create_map(*[F.lit(x) for pair in zip(personal.KINDS, range(4)) for x in pair])
+    ordered = F.transform(F.array_sort(F.transform(
+        F.concat("patterned", "labelled"), lambda s: F.struct(s.start, rank[s.kind].alias("rank"), s.end, s.kind))),
+        lambda s: F.struct(s.start, s.end, s.kind))
+    return personal.find(docs, personal.fit(docs)).select(
+        "doc_id", *counts, F.sha2(_joined(F.col("patterned")), 256).alias("base_sha256"), _joined(ordered).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan(read_named(spark, tables, "documents")).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 
 from driftwood.llm.tables import written
 
-#: A term is the start of a word: cutting words after four letters joins their inflected forms in any language.
-TERM = re.compile(r"\b(\w{1,4})")
+WORD = re.compile(r"\w+")
 
 
-def terms(text: str | None) -> Counter[str]:
-    """How often each term occurs in the whole text."""
-    return Counter(TERM.findall((text or "").lower()))
+def terms(text: str | None, known: Container[str] | None = None) -> Counter[str]:
+    """How often each term (or each ``known`` one) occurs in the whole text.
+
+    Terms are whole words, and the first four letters of words with a dash, which join inflected forms.
+    """
+    words = WORD.findall((text or "").lower())
+    stems = [word[:4] + "-" for word in words]
+    if known is not None:
+        return Counter([word for word in words if word in known] + [stem for stem in stems if stem in known])
+    return Counter(words) + Counter(stems)
 
 
 @dataclass
@@ -72,16 +78,16 @@ class BlockMaxIndex:
         return [(-cosine, at) for cosine, at in best]
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
-        """The share of label 1 among the k nearest, each vote weighted by its cosine, and their ids as evidence.
+        """The share of label 1 among the k nearest, votes weighted by squared cosine, and their ids as evidence.
 
         One more vote goes to the background share, so weak or few neighbours leave the score near it.
         """
-        found = {term: n for term, n in terms(text).items() if term in self.idf}
+        found = terms(text, self.idf)
         key = tuple(sorted(found.items()))
         if key not in self.seen:
             near = self.search(weighed(found, self.idf), k) if found else []
-            votes = sum(c * self.labels[at] for c, at in near) + self.background
-            answer = votes / (sum(c for c, _ in near) + 1), [int(self.ids[at]) for _, at in near]
+            votes = sum(c * c * self.labels[at] for c, at in near) + self.background
+            answer = votes / (sum(c * c for c, _ in near) + 1), [int(self.ids[at]) for _, at in near]
             if len(self.seen) >= 100_000:
                 self.seen.clear()
             self.seen[key] = answer
@@ -96,11 +102,11 @@ def weighed(counts: dict[str, int], idf: dict[str, float]) -> list[tuple[str, fl
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", sample: int = 20_000,
-        vocabulary: int = 4096, evidence: float = 15.0) -> BlockMaxIndex:
+        vocabulary: int = 4096, evidence: float = 20.0) -> BlockMaxIndex:
     """Index up to ``sample`` labelled documents over the terms that tell the labels apart.
 
-    A term is kept if label 1 is more frequent with it and its log-likelihood ratio is at least ``evidence``, up to
-    ``vocabulary`` terms. Rows without an id or label are skipped; of contradictory labels the larger counts.
+    A term is kept if it brings the share of label 1 at least halfway from its overall value to 1 and its
+    log-likelihood ratio is at least ``evidence``; of more than ``vocabulary`` such terms, the strongest stay. Rows without an id or label are skipped; of contradictory labels the larger counts.
     """
     known = labels.select(F.col(id).alias("example"), F.col(label).cast("int").alias("label")).dropna().groupBy(
         "example").agg(F.max("label").alias("label"))
@@ -124,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text
     gain = 2 * (a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0))
     telling = (counts.filter("n > 0").groupBy("term").agg(
         F.count_if(F.col("label") == 1).alias("a"), F.count_if(F.col("label") != 1).alias("b"))
-        .filter((a > 0) & (a > (a + b) * share)).withColumn("gain", gain).filter(F.col("gain") >= evidence)
+        .filter(a >= (a + b) * (1 + share) / 2).withColumn("gain", gain).filter(F.col("gain") >= evidence)
         .orderBy(F.desc("gain"), "term").limit(vocabulary).collect())
     idf = {r.term: float(np.log1p((ones + rest) / (r.a + r.b))) for r in telling}
     held = counts.filter(F.col("term").isin(list(idf))).groupBy("example", "label").agg(
