@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, language, licences, mixing, packing, personal, toxicity
+from driftwood.llm import copies, language, licences, mixing, nearcopies, packing, personal, toxicity
 from driftwood.sources.files import read_named
 
 #: From this score on a document counts as toxic.
@@ -74,3 +74,8 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
     return licences.scan(read_named(spark, tables, "documents")).select(
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to, by pairs of words."""
+    return nearcopies.near_copies(read_named(spark, tables, "documents"), size=2, percent=80)

@@ -8,7 +8,7 @@ TEXTS = {
     1: "Released under the MIT License.", 2: "© ACME. All Rights\tReserved! all rights reserved", 3: None, 4: "", 5: "...",
     6: "licensed (c) under the GNU General Public License, version 3.", 7: "general public licenses", 8: "CC BY-NC 4.0 cc. by",
     9: "the license of this library", 10: "word " * 60_000 + "All rights reserved. Éa ünder", 11: "İ general public license",
-    12: "Permission is hereby granted, free of charge, to any human obtaining a copy of this program", 13: "all rights all rights reserved",
+    12: "Permission is hereby granted, free of charge, to any person obtaining a copy of this program", 13: "all rights all rights reserved",
 }
 
 
