@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, language, licences, mixing, nearcopies, packing, personal, toxicity
+from driftwood.llm import copies, forest, language, licences, mixing, nearcopies, packing, personal, toxicity
 from driftwood.sources.files import read_named
 
 #: From this score on a document counts as toxic.
@@ -79,3 +79,9 @@ def licence_notices(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the group of near copies it belongs to, by pairs of words."""
     return nearcopies.near_copies(read_named(spark, tables, "documents"), size=2, percent=80)
+
+
+def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_named(spark, tables, "embeddings")
+    return forest.neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
