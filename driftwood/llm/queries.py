@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, forest, language, licences, mixing, nearcopies, packing, personal, toxicity
+from driftwood.llm import copies, forest, language, licences, mixing, nearcopies, packing, personal, repeats, toxicity
 from driftwood.sources.files import read_named
 
 #: From this score on a document counts as toxic.
@@ -85,3 +85,9 @@ def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = read_named(spark, tables, "embeddings")
     return forest.neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier."""
+    return repeats.remove_repeats(read_named(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
