@@ -10,22 +10,26 @@ are dealt to buckets. Windows that follow each other with the same anchor form o
 
 1. Stretches are sorted inside the bucket of their anchor by the identifier of the whole stretch. Of equal ones only the
    first is new text.
-2. A bucket that holds different stretches is refined once more, by the identifiers of the single windows.
+2. The bytes of different stretches in one bucket are brought together and refined to the identifiers of their single
+   windows. Buckets with very many different stretches are split for this, and what is new in each part is sorted again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.llm.tables import utf8, written
 
 SEED, PIECE = 32, 1 << 18
+#: Stretches whose windows are compared in one task.
+PART = 20_000
 #: What a row says: text to sort, text to sort in a bucket known to differ, a repeat, a stretch to refine.
 SORT, DIFFERS, REPEAT, REFINE = range(4)
 FIRST, SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -109,35 +113,57 @@ def sifted(ids: np.ndarray, first: np.ndarray, last: np.ndarray, bucket: np.ndar
         crowded = np.bincount(group)[group] > crowd
         state[fresh[crowded]] = np.where(opens[crowded], DIFFERS, REFINE)
     settled = state >= REPEAT
-    spread = refine(ids.astype(np.uint64), first.astype(np.uint64))
-    columns = np.where(settled, spread, bucket).view(np.int64), np.where(settled, 0, string).view(np.int64), ids, first, last, state
-    rows = [pa.array(c[kept].astype(np.int64)) for c in columns]
+    spread = refine(ids.astype(np.uint64), first.astype(np.uint64)).view(np.int64)
+    bucket, string = np.where(settled, spread, bucket.view(np.int64)), np.where(settled, last, string.view(np.int64))
     if repeat.any():  # neighbouring repeats are one
-        by_text = np.lexsort((first[repeat], ids[repeat]))
-        i, a, b = (c[repeat][by_text] for c in (ids, first, last))
-        new = np.concatenate([[True], (i[1:] != i[:-1]) | (a[1:] > b[:-1] + length)])
-        at = np.flatnonzero(new)
-        joined = i[at], a[at], np.maximum.reduceat(b, at)
-        others = kept & ~repeat
-        rows = [pa.array(np.concatenate([c[others].astype(np.int64), more.astype(np.int64)])) for c, more in zip(
-            columns, (refine(joined[0].astype(np.uint64), joined[1].astype(np.uint64)).view(np.int64), np.zeros(len(at)), *joined,
-                      np.full(len(at), REPEAT)))]
-    return pa.RecordBatch.from_arrays(rows, ["bucket", "string", "id", "first", "last", "state"])
+        by_text = np.flatnonzero(repeat)[np.lexsort((first[repeat], ids[repeat]))]
+        i, a, b = ids[by_text], first[by_text], last[by_text]
+        at = np.flatnonzero(np.concatenate([[True], (i[1:] != i[:-1]) | (a[1:] > b[:-1] + length)]))
+        string[by_text[at]] = np.maximum.reduceat(b, at)
+        kept &= ~repeat
+        kept[by_text[at]] = True
+    place = first << 18 | np.where(settled & repeat, 0, last - first) << 2 | state
+    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (bucket, string, ids, place)], ["bucket", "string", "id", "place"])
 
 
-ROWS = "bucket long, string long, id long, first long, last long, state long"
+#: ``place`` holds the first start, how many windows follow it, and what the row says; repeats have their last start in
+#: ``string``.
+ROWS = "bucket long, string long, id long, place long"
 
 
 def told(rows: DataFrame) -> DataFrame:
     """Sort every bucket by string, id and start: all but the first of equal strings are repeats, and the first ones of
-    a bucket with different strings have to be refined. New strings that are alone in their bucket are left out."""
+    a bucket with different strings have to be refined. New strings that are alone in their bucket are left out.
+
+    ``crowded`` marks buckets of which some strings were settled before, away from the rest."""
     bucket = Window.partitionBy("bucket")
-    place = F.struct("id", "first")
-    order = bucket.orderBy("string", "id", "first")
+    first, state = F.shiftright("place", 18), F.col("place").bitwiseAND(3)
+    place = F.struct("id", first.alias("first"))
+    order = bucket.orderBy("string", "id", "place")
     repeat = (F.lag("string").over(order) == F.col("string")) & (F.lag(place).over(order) != place)
-    differs = (F.min("string").over(bucket) != F.max("string").over(bucket)) | (F.max("state").over(bucket) == DIFFERS)
-    state = F.when(F.col("state") >= REPEAT, F.col("state")).when(repeat, REPEAT).when(differs, REFINE)
-    return rows.select("id", "first", "last", state.alias("state")).filter("state is not null")
+    crowded = F.max(F.when(state == DIFFERS, 1).otherwise(0)).over(bucket) == 1
+    differs = (F.min("string").over(bucket) != F.max("string").over(bucket)) | crowded
+    span = F.shiftright("place", 2).bitwiseAND(0xFFFF)
+    return rows.select(
+        "bucket", "id", first.alias("first"), F.when(state == REPEAT, F.col("string")).otherwise(first + span).alias("last"),
+        F.when(state >= REPEAT, state).when(repeat, REPEAT).when(differs, REFINE).alias("state"),
+        (crowded | (state == REFINE)).alias("crowded")).filter("state is not null")
+
+
+def compared(stretches: pa.Table, length: int) -> pa.Table:
+    """The repeats among the windows of some stretches' bytes, and the new windows of crowded buckets to sort again."""
+    out = []
+    for crowded in (False, True):
+        part = stretches.filter(pc.equal(stretches.column("crowded"), crowded)).combine_chunks()
+        ids, first = part.column("id").to_numpy(), part.column("first").to_numpy()
+        found = [(ids[owner], start + first[owner], whole[here], seed[here]) for here, owner, start, seed, whole in windows(
+            part.column("bytes").combine_chunks(), length)] if len(ids) else []
+        if found:
+            doc, start, whole, seed = map(np.concatenate, zip(*found))
+            rows = sifted(doc, start, start, whole, seed, length)
+            out.append(rows if crowded else rows.filter(pc.equal(pc.bit_wise_and(rows.column("place"), 3), REPEAT)))
+    schema = pa.schema([(name, pa.int64()) for name in ("bucket", "string", "id", "place")])
+    return pa.Table.from_batches(out, schema)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,29 +184,27 @@ def remove_repeats(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
             owner, first, last, bucket, string = anchored(batch.column(1), length)
             yield sifted(ids[owner.astype(np.int64)], first.astype(np.int64), last.astype(np.int64), bucket, string, length)
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            ids, spans = batch.column(0).to_numpy(), batch.column(2)
-            edges, flat = spans.offsets.to_numpy(), spans.flatten()
-            begin, end = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-            data, starts = utf8(batch.column(1))
-            wanted = np.zeros(len(data) + 1, np.int32)
-            shift = np.repeat(starts[:-1], np.diff(edges))
-            np.add.at(wanted, begin + shift, 1)
-            np.add.at(wanted, end + shift + 1, -1)
-            wanted, parts, at = np.cumsum(wanted) > 0, [], 0
-            for here, owner, start, seed, whole in windows(batch.column(1), length):
-                chosen = wanted[start + starts[owner]]
-                parts.append((ids[owner[chosen]], start[chosen], whole[here[chosen]], seed[here[chosen]]))
-            if parts:
-                doc, start, whole, seed = map(np.concatenate, zip(*parts))
-                yield sifted(doc, start, start, whole, seed, length)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(1)], pa.binary())], ["id", "text"])
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, words, stretches in zip(*(column.to_pylist() for column in batch.columns)):
+                data = zstandard.decompress(words)
+                rows += [(s["bucket"], s["crowded"], doc, s["first"], data[s["first"]:s["last"] + length]) for s in stretches]
+            kinds = pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 5, kinds)],
+                                             ["bucket", "crowded", "id", "first", "bytes"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for words, spans in zip(batch.column(1), batch.column(2).to_pylist()):
-                data, runs = (words.as_py() or "").encode(), []
+                data, runs = zstandard.decompress(words.as_py()), []
                 for span in sorted((s["first"], s["last"] + length) for s in spans or []):
                     if runs and span[0] <= runs[-1][1]:
                         runs[-1] = runs[-1][0], max(runs[-1][1], span[1])
@@ -196,12 +220,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     named = rows.filter("id is not null")
+    texts = rows.mapInArrow(packed, "id long, text binary")
     first = written(told(named.mapInArrow(sampled, ROWS)), "stretches")
 
-    def spans(found: DataFrame, state: int) -> DataFrame:
-        return found.filter(F.col("state") == state).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    def spans(found: DataFrame, state: int, *columns: str) -> DataFrame:
+        return found.filter(F.col("state") == state).groupBy("id").agg(
+            F.collect_list(F.struct("first", "last", *columns)).alias("found"))
 
-    second = written(told(named.join(spans(first, REFINE), "id").mapInArrow(single, ROWS)), "windows")
+    parts = first.filter(F.col("state") == REFINE).count() // PART + 1
+    stretches = texts.join(spans(first, REFINE, "bucket", "crowded"), "id").mapInArrow(
+        sliced, "bucket long, crowded boolean, id long, first long, bytes binary")
+    second = written(told(stretches.groupBy(F.pmod("bucket", F.lit(parts))).applyInArrow(
+        lambda table: compared(table, length), ROWS)), "windows")
     repeats = spans(first.union(second), REPEAT)
     kind = ("id long, n_bytes long, n_removed long, n_spans long, kept binary, spans array<struct<start: long, end: long>>")
-    return rows.join(repeats, "id", "left").mapInArrow(cut, kind).withColumnRenamed("id", id)
+    return texts.join(repeats, "id", "left").mapInArrow(cut, kind).withColumnRenamed("id", id)

@@ -40,7 +40,7 @@ def numbered(df: DataFrame, by: str, order: list[str], name: str) -> DataFrame:
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts of an Arrow column, one after another, and where each text starts (with the end last)."""
-    data = column.fill_null("").cast(pa.large_binary())
+    data = column.cast(pa.large_binary()).fill_null(b"")
     starts = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
     if not len(data) or starts[-1] == starts[0]:
         return np.zeros(0, np.uint8), np.zeros(len(data) + 1, np.int64)
