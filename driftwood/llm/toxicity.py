@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.llm.tables import written
@@ -139,18 +139,18 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text
     return BlockMaxIndex.of([(r.example, int(r.label == 1), r.terms) for r in held], idf, silent[0] / max(silent[1], 1))
 
 
-def score(docs: DataFrame, index: BlockMaxIndex, k: int = 15, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Returns per row ``id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest labelled examples).
+def scorer(index: BlockMaxIndex, k: int = 15) -> Callable[[Column], Column]:
+    """A column function from a text to its ``score`` (0 to 1) and ``evidence`` (ids of the nearest labelled examples).
 
     NULL and empty texts, and texts without a telling term, get the background share and no evidence.
     """
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [index.score(t.as_py(), k) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))],
-                ["id", "score", "evidence"])
-
-    kind = docs.schema[id].dataType.simpleString()
-    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        scored, f"id {kind}, score double, evidence array<long>").withColumnRenamed("id", id)
+    @F.pandas_udf("score double, evidence array<long>")
+    def scored(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([index.score(text, k) for text in texts], columns=["score", "evidence"])
+
+    return scored
+
+
+def score(docs: DataFrame, index: BlockMaxIndex, k: int = 15, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Returns per row ``id``, ``score`` and ``evidence``, as ``scorer`` has them."""
+    return docs.select(F.col(id), scorer(index, k)(F.col(text)).alias("found")).select(id, "found.*")
