@@ -114,11 +114,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, y, term, n) for doc, y, words in zip(*(c.to_pylist() for c in batch.columns))
-                    for term, n in (terms(words) or {"": 0}).items()]
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["example", "label", "term", "n"]), preserve_index=False,
-                                             schema=pa.schema([("example", pa.int64()), ("label", pa.int32()),
-                                                               ("term", pa.string()), ("n", pa.int64())]))
+            for at in range(0, len(batch), 64):  # a document has many terms
+                rows = [(doc, y, term, n) for doc, y, words in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns))
+                        for term, n in (terms(words) or {"": 0}).items()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string(), pa.int64()))],
+                    ["example", "label", "term", "n"])
 
     counts = written(docs.select(F.col(id).alias("example"), F.col(text).alias("text"))
                      .join(F.broadcast(chosen), "example").select("example", "label", "text").mapInArrow(
