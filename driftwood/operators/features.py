@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwood.functions.text import is_blank
+
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 CATEGORICAL = (T.StringType, T.BooleanType, T.TimestampType, T.TimestampNTZType, T.DateType, T.BinaryType)
@@ -121,7 +123,7 @@ def drop_empty_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         keep = F.col(c).isNotNull()
         if types[c] == "string":
-            keep = keep & (F.length(F.trim(F.col(c))) > 0)
+            keep = keep & (~is_blank(F.col(c)))
         elif types[c].startswith("array"):
             keep = keep & (F.size(F.col(c)) > 0)
         cond = cond & keep

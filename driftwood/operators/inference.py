@@ -186,6 +186,13 @@ def success_ratio(rows: DataFrame) -> float:
     return 0.0 if not r["n"] else r["ok"] / r["n"]
 
 
+def _without_content(value):
+    """A JSON value with every ``content`` member at any depth replaced."""
+    if isinstance(value, dict):
+        return {k: REDACTED if k == "content" else _without_content(v) for k, v in value.items()}
+    return [_without_content(v) for v in value] if isinstance(value, list) else value
+
+
 def _redact(text: str | None) -> str | None:
     if text is None:
         return None
@@ -195,11 +202,8 @@ def _redact(text: str | None) -> str | None:
         return REDACTED
     if not isinstance(body, dict):
         return REDACTED
-    msgs = body.get("messages")
-    if isinstance(msgs, list):
-        for m in msgs:
-            if isinstance(m, dict) and "content" in m:
-                m["content"] = REDACTED
+    if "messages" in body:
+        body["messages"] = _without_content(body["messages"])
     for k in PROMPT_MEMBERS:
         if k in body:
             body[k] = REDACTED

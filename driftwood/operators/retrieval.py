@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from driftwood.functions.text import stripped
 from driftwood.session import cut_lineage
 
 # Character references decoded in extracted page text; the ampersand goes last so nothing is decoded twice.
@@ -21,7 +22,7 @@ HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
 
 def html_title(html: Column) -> Column:
     """Text of the first ``<title>`` element, trimmed; '' without one."""
-    return F.trim(F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))
+    return stripped(F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1))
 
 
 def html_text(html: Column) -> Column:
@@ -90,21 +91,19 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.col("target").isNotNull()).distinct()
 
 
-def link_closure(pages: DataFrame, seeds: list[int], depth: int = 1, max_depth: int = 1000) -> DataFrame:
+def link_closure(pages: DataFrame, seeds: list[int], depth: int = 1) -> DataFrame:
     """``(page_id, url, distance)`` of pages reachable from the seeds within ``depth`` links (-1: no limit).
 
     Breadth-first by joins: each level joins the frontier's links to the page table on URL and anti-joins what
     was already reached. Links are materialised once, and the reached set is checkpointed every level.
     """
-    spark = pages.sparkSession
     keyed = pages.select("page_id", "url", strip_fragment(F.col("url")).alias("_key"))
     links = cut_lineage(page_links(pages))
     reached = cut_lineage(keyed.filter(F.col("page_id").isin(list(seeds))).select(
         "page_id", F.lit(0).alias("distance")))
     frontier = reached
     level = 0
-    limit = max_depth if depth < 0 else depth
-    while level < limit:
+    while depth < 0 or level < depth:
         level += 1
         nxt = (frontier.select("page_id").join(links, "page_id").select(F.col("target").alias("_key"))
                .distinct().join(keyed, "_key").select("page_id").distinct()
@@ -115,7 +114,6 @@ def link_closure(pages: DataFrame, seeds: list[int], depth: int = 1, max_depth:
             break
         reached = cut_lineage(reached.unionByName(nxt))
         frontier = nxt
-    del spark
     return reached.join(keyed.select("page_id", "url"), "page_id").select(
         "page_id", "url", F.col("distance").cast("int").alias("distance"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.text import is_blank, stripped
 from driftwood.operators import datasets as DS
 from driftwood.operators import textmetrics as TM
 from driftwood.operators.joins import align_by_position
@@ -82,16 +83,17 @@ def normalize_benchmark(spark: SparkSession, tables: str, seed: int = 0) -> Data
                                                          c.alias("c")))
     shuffled = F.transform(F.array_sort(keyed), lambda s: s["c"])
     new_key = F.char(F.lit(64) + F.array_position(shuffled, correct).cast("int"))
-    boxed = F.coalesce(DS.last_boxed(F.element_at("answers", 1)), F.element_at("answers", 1))
-    arith = F.regexp_replace(F.trim(boxed), r"(?<=\d),(?=\d{3})", "")
-    lines = F.filter(F.split(F.coalesce("question", F.lit("")), "\n"), lambda ln: F.trim(ln) != "")
+    first = F.try_element_at("answers", F.lit(1))
+    boxed = F.coalesce(DS.last_boxed(first), first)
+    arith = F.regexp_replace(stripped(boxed), r"(?<=\d),(?=\d{3})", "")
+    lines = F.filter(F.split(F.coalesce("question", F.lit("")), "\n"), lambda ln: ~is_blank(ln))
     return bi.select(
         "item_id", "dataset",
-        F.when(F.col("dataset") == "reading_qa", F.trim(F.element_at(lines, -1))).otherwise(q).alias("question"),
+        F.when(F.col("dataset") == "reading_qa", stripped(F.try_element_at(lines, F.lit(-1)))).otherwise(q).alias("question"),
         F.when(F.col("dataset") == "mcq_science", shuffled).alias("choices"),
         F.when((F.col("dataset") == "mcq_science") & correct.isNotNull(), new_key).otherwise(F.col("answer_key"))
         .alias("answer_key"),
-        F.when(F.col("dataset") == "arith_word", arith).otherwise(F.element_at("answers", 1)).alias("answer"))
+        F.when(F.col("dataset") == "arith_word", arith).otherwise(first).alias("answer"))
 
 
 def extract_code(spark: SparkSession, tables: str) -> DataFrame:

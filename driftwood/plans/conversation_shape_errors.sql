@@ -2,7 +2,7 @@
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST) - 1 AS k FROM conversations),
 agg AS (
     SELECT conv_id, count(*) AS n, count(DISTINCT turn) AS n_turns, count(*) FILTER (WHERE turn IS NULL) AS null_turns,
-           count(*) FILTER (WHERE text IS NULL OR trim(text) = '') AS empty,
+           count(*) FILTER (WHERE text IS NULL OR NOT regexp_matches(text, '\S')) AS empty,
            count(*) FILTER (WHERE role IS NULL OR role NOT IN ('system', 'user', 'assistant')) AS unknown,
            max(CASE WHEN k = 0 THEN role END) AS first_role,
            count(*) FILTER (WHERE k > 0 AND role IS DISTINCT FROM CASE WHEN k % 2 = 1 THEN 'user' ELSE 'assistant' END

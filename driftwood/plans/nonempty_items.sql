@@ -1,3 +1,3 @@
 -- Benchmark items with a non-blank question and at least one reference answer.
 SELECT item_id, dataset, question FROM bench_items
-WHERE question IS NOT NULL AND length(trim(question)) > 0 AND answers IS NOT NULL AND len(answers) > 0
+WHERE question IS NOT NULL AND regexp_matches(question, '\S') AND answers IS NOT NULL AND len(answers) > 0
