@@ -2,8 +2,9 @@
 
 Envelopes are de-duplicated by a stateful ``dropDuplicatesWithinWatermark`` (the state lives in the checkpoint);
 each micro-batch is flattened and reduced to partial counts per ``(window_start, feature, bin)``, written to
-``partials/batch=<id>`` and overwritten on replay. A window closes once the largest event time seen passes its end
-plus the lateness; closed windows are recorded once in ``closed/``. The drift of a window is the Jensen-Shannon
+``partials/batch=<id>`` and overwritten on replay. A window closes once the largest event time of all batches so far
+passes its end plus the lateness, whether or not the closing batch holds records of it; its drift is then written once,
+to ``closed/batch=<id>``. The drift of a window is the Jensen-Shannon
 distance between the baseline bin shares and the window's summed counts.
 """
 
@@ -57,7 +58,7 @@ def binned_long(df: DataFrame, features: list[Feature], bins: dict, keys: list[s
         *keys, "_b.feature_name", "_b.bucket").filter(F.col("bucket").isNotNull())
 
 
-def _monitor(payload_files: DataFrame, features: list[Feature], bins: dict, out: str, lateness_h: int):
+def _monitor(payload_files: DataFrame, base: DataFrame, features: list[Feature], bins: dict, out: str, lateness_h: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = E.resolve_payloads(batch, payload_files, E.INPUT_RECORD_SCHEMA, dedupe=False)
         records = E.flatten_records(resolved, E.INPUT_FIELDS).withColumn(
@@ -65,27 +66,32 @@ def _monitor(payload_files: DataFrame, features: list[Feature], bins: dict, out:
         counts = binned_long(records, features, bins, ["window_start"]).groupBy(
             "window_start", "feature_name", "bucket").agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
-        latest = records.agg(F.max("time").alias("t")).first()["t"]
-        if latest is not None:
-            closed = records.select("window_start").distinct().filter(
-                F.col("window_start") + F.expr(f"INTERVAL 1 DAY") + F.expr(f"INTERVAL {lateness_h} HOURS")
-                <= F.lit(latest))
-            closed.withColumn("closed_in_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-                f"{out}/closed/batch={batch_id}")
+        records.agg(F.max("time").alias("latest")).write.mode("overwrite").parquet(f"{out}/latest/batch={batch_id}")
         records.unpersist()
+        spark = batch.sparkSession
+        latest = spark.read.parquet(f"{out}/latest").filter(F.col("batch") <= batch_id).agg(F.max("latest")).first()[0]
+        due = F.col("window_start") + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {lateness_h} HOURS") <= F.lit(latest)
+        counted = spark.read.parquet(f"{out}/partials").filter((F.col("batch") <= batch_id) & due)
+        if batch_id > 0:
+            told = spark.read.parquet(f"{out}/closed").filter(F.col("batch") < batch_id).select("window_start")
+            counted = counted.join(told.distinct(), "window_start", "left_anti")
+        _drift_of(counted, base, features, bins).write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
     return handle
 
 
 def window_drift(spark: SparkSession, base: DataFrame, features: list[Feature], bins: dict, out: str) -> DataFrame:
     """Jensen-Shannon distance per window and feature from the partial counts written so far."""
-    counts = spark.read.parquet(f"{out}/partials").groupBy("window_start", "feature_name", "bucket").agg(
-        F.sum("n").alias("p"))
+    return _drift_of(spark.read.parquet(f"{out}/partials"), base, features, bins)
+
+
+def _drift_of(partials: DataFrame, base: DataFrame, features: list[Feature], bins: dict) -> DataFrame:
+    counts = partials.groupBy("window_start", "feature_name", "bucket").agg(F.sum("n").alias("p"))
     bcounts = binned_long(base, features, bins, []).groupBy("feature_name", "bucket").agg(
         F.count(F.lit(1)).alias("b"))
     windows = counts.select("window_start", "feature_name").distinct()
     # Baseline counts are joined per window on the feature; the baseline bin table has at most k + 2 rows per
     # numerical feature and one per baseline category.
-    grid = windows.join(F.broadcast(bcounts), "feature_name").select("window_start", "feature_name", "bucket", "b")
+    grid = windows.join(bcounts, "feature_name").select("window_start", "feature_name", "bucket", "b")
     full = grid.join(counts, ["window_start", "feature_name", "bucket"], "full_outer").fillna(0, ["b", "p"])
     js = D.js_from_counts(full, ["window_start", "feature_name"])
     return js.select("window_start", "feature_name", "metric_value",
@@ -93,22 +99,26 @@ def window_drift(spark: SparkSession, base: DataFrame, features: list[Feature],
 
 
 def monitor_stream(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None,
-                   lateness_hours: int = 24) -> DataFrame:
-    """Daily drift per feature of the streamed production records against fixed baseline bins."""
+                   lateness_hours: int = 24, arrivals: str | None = None) -> DataFrame:
+    """Daily drift per feature of the streamed production records against fixed baseline bins.
+
+    ``arrivals`` is the folder to watch, the folder's own ``input_logs`` table without it.
+    """
     from driftwood.plans.monitoring import FEATURES, feature_types
 
     root = tables.rstrip("/")
+    arrivals = arrivals or f"{root}/input_logs.parquet"
     out = out or scratch_path(spark, "window-drift")
     checkpoint = checkpoint or f"{out}/_checkpoint"
     features = feature_types(spark, tables)
     base = spark.read.parquet(f"{root}/baseline_rows.parquet").select(*FEATURES)
     bins = baseline_bins(base, features)
     payloads = spark.read.parquet(f"{root}/payload_files.parquet")
-    stream = (envelope_stream(spark, f"{root}/input_logs.parquet")
+    stream = (envelope_stream(spark, arrivals)
               .withColumn("_event", F.col("time").cast("timestamp"))
               .withWatermark("_event", f"{int(lateness_hours)} hours")
               .dropDuplicatesWithinWatermark(["id"]))
-    q = (stream.writeStream.foreachBatch(_monitor(payloads, features, bins, out, lateness_hours))
+    q = (stream.writeStream.foreachBatch(_monitor(payloads, base, features, bins, out, lateness_hours))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return window_drift(spark, base, features, bins, out)

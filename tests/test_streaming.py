@@ -67,3 +67,21 @@ def test_window_drift_runs(spark, data_dir):
     df = monitor.monitor_stream(spark, os.path.join(data_dir, "sf0.001"))
     got = df.collect()
     assert got and all(0.0 <= r["metric_value"] <= 1.0 for r in got)
+
+
+def test_each_window_is_told_once_when_it_closes(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    files = split_into_files(os.path.join(folder, "input_logs.parquet"), os.path.join(scratch, "all"), 4, order_by="time")
+    arrive, out = os.path.join(scratch, "arrive"), os.path.join(scratch, "out")
+    os.makedirs(arrive)
+    for f in files:
+        os.link(f, os.path.join(arrive, os.path.basename(f)))
+        final = monitor.monitor_stream(spark, folder, out=out, arrivals=arrive)
+    told = spark.read.parquet(f"{out}/closed").drop("batch").toPandas()
+    assert not told.duplicated(["window_start", "feature_name"]).any()
+    latest = spark.read.parquet(f"{out}/latest").selectExpr("max(latest) t").first().t
+    due = final.filter(f"window_start + INTERVAL 2 DAYS <= TIMESTAMP_NTZ '{latest}'")
+    rounded = ["window_start", "feature_name", "round(metric_value, 9)", "target_count"]
+    assert due.selectExpr(*rounded).exceptAll(spark.createDataFrame(told, final.schema).selectExpr(*rounded)).count() == 0
+    assert due.count() == len(told)
+    assert told.window_start.nunique() >= 10
