@@ -13,7 +13,6 @@ from driftwood.operators.ordering import row_positions
 BAD_BELOW = 4
 GOOD_AT = 5
 # Samples kept per finding and the overlap above which a weaker finding repeats a kept one.
-MAX_SAMPLES = 20
 MAX_OVERLAP = 0.5
 
 
@@ -87,17 +86,22 @@ def dedupe(found: DataFrame, samples: DataFrame) -> list[tuple[str, str]]:
     return [tuple(k.split("|", 1)) for k in kept]
 
 
-def merged_actions(found: DataFrame, samples: DataFrame, kept: list[tuple[str, str]]) -> DataFrame:
-    """One action per index over its kept findings: detectors, top confidence and up to 20 samples per side."""
+def kept_samples(samples: DataFrame, kept: list[tuple[str, str]]) -> DataFrame:
+    """Every sample of the kept findings, once per index and trace: ``(index_id, trace_id, side, r)``."""
+    keep = samples.sparkSession.createDataFrame(kept, "index_id string, detector string")
+    return samples.join(keep, ["index_id", "detector"], "left_semi").select("index_id", "trace_id", "side", "r").distinct()
+
+
+def merged_actions(found: DataFrame, samples: DataFrame, kept: list[tuple[str, str]], shown: int = 20) -> DataFrame:
+    """One action per index over its kept findings: detectors, top confidence, the number of samples of each side and
+    the ``shown`` clearest of them; ``kept_samples`` has them all."""
     spark = found.sparkSession
-    keep = spark.createDataFrame(kept, "index_id string, detector string") if kept else \
-        spark.createDataFrame([], "index_id string, detector string")
+    keep = spark.createDataFrame(kept, "index_id string, detector string")
     f = found.join(keep, ["index_id", "detector"], "left_semi")
-    s = samples.join(keep, ["index_id", "detector"], "left_semi").select("index_id", "trace_id", "side", "r") \
-        .distinct()
+    s = kept_samples(samples, kept)
     w = Window.partitionBy("index_id", "side").orderBy(
         F.when(F.col("side") == "good", -F.col("r")).otherwise(F.col("r")).asc_nulls_last(), "trace_id")
-    top = s.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= MAX_SAMPLES)
+    top = s.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= shown)
     lists = top.groupBy("index_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("side") == "bad", F.col("trace_id")))).alias("bad_samples"),
         F.array_sort(F.collect_list(F.when(F.col("side") == "good", F.col("trace_id")))).alias("good_samples"))

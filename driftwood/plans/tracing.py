@@ -159,11 +159,23 @@ def problem_traffic_groups(spark: SparkSession, tables: str, metrics: list[str]
                                         "question")
 
 
-def action_analyzer(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:
-    """Retrieval indexes that explain poor generation quality, with detectors, confidence and sample traces."""
+def _findings(spark: SparkSession, tables: str, metric: str) -> tuple[DataFrame, DataFrame]:
+    """Findings per retrieval index and the traces behind them."""
     ratings = judge_ratings(spark, tables)
     pairs = R.trace_pairs(ratings, metric)
     index = trace_indexes(spark, tables)
     found = ACT.findings(R.low_retrieval(pairs, index), R.rank_sum_test(pairs, index))
-    samples = ACT.finding_samples(found, pairs, index)
+    return found, ACT.finding_samples(found, pairs, index)
+
+
+def action_analyzer(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:
+    """Retrieval indexes that explain poor generation quality, with detectors, confidence and sample traces."""
+    found, samples = _findings(spark, tables, metric)
     return ACT.merged_actions(found, samples, ACT.dedupe(found, samples))
+
+
+def poor_traces(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:
+    """Every poorly rated trace behind the indexes that ``action_analyzer`` reports, to be looked at or replayed."""
+    found, samples = _findings(spark, tables, metric)
+    bad = ACT.kept_samples(samples, ACT.dedupe(found, samples)).filter(F.col("side") == "bad")
+    return bad.select("index_id", "trace_id", F.col("r").alias("retrieval_score"))
