@@ -67,7 +67,8 @@ def nearest(table: pa.Table, k: int, share: float) -> pa.Table:
             best = np.lexsort((ids[near], -cosine))[:k]
             rows += zip([ids[query]] * len(best), ids[near[best]], cosine[best])
     query_id, found_id, score = zip(*rows) if rows else ((), (), ())
-    return pa.table({"query_id": pa.array(query_id, pa.int64()), "id": pa.array(found_id, pa.int64()), "score": pa.array(score, pa.float64())})
+    return pa.table({"query_id": pa.array(query_id, pa.int64()), "id": pa.array(found_id, pa.int64()),
+                     "score": pa.array(score, pa.float64())})
 
 
 def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0.15, block: int = 32_768,
@@ -75,8 +76,9 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float
     """The ``k`` nearest vectors of each query by cosine, out of the best ``share`` of every block of the index.
 
     Vectors are dealt to blocks of about ``block`` rows, and every query visits each block's forest, so recall does not
-    fall as the table grows; a task holds one block and at most about ``block`` / 8 queries. Vectors that are NULL or zero or hold
-    a NULL or non-finite number take no part, and only vectors of equal length meet. A query's own id is no neighbour.
+    fall as the table grows; a task holds one block and at most about ``block`` / 8 queries. Vectors that are NULL or
+    zero or hold a NULL or non-finite number take no part, and only vectors of equal length meet. A query's own id is
+    no neighbour.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``, fewer than ``k`` rows only where fewer vectors exist.
     """
@@ -87,6 +89,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float
 
     known, asked = usable(vectors).dropDuplicates(["id"]), usable(queries).dropDuplicates(["id"])
     blocks, slices = (max(1, -(-table.count() // size)) for table, size in ((known, block), (asked, block // 8)))
+
     def everywhere(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 

@@ -107,7 +107,8 @@ def identify(docs: DataFrame, model: Centroids | None, id: str = "doc_id", text:
             frame = pd.DataFrame(found, columns=["language", "score", "accepted"])
             frame.insert(0, "id", batch.column(0).to_pandas(integer_object_nulls=True))
             yield pa.RecordBatch.from_pandas(frame, preserve_index=False, schema=pa.schema(
-                [("id", batch.schema.field(0).type), ("language", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())]))
+                [("id", batch.schema.field(0).type), ("language", pa.string()), ("score", pa.float64()),
+                 ("accepted", pa.bool_())]))
 
     kind = docs.schema[id].dataType.simpleString()
     return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(

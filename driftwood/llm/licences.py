@@ -62,7 +62,7 @@ def scan(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
         return rows.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BREAKS), ""))
 
     table = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    known = sorted({w for *_, notice in PHRASES for w in notice.split()} | {w for _, notice, _ in NOTICES for w in notice.split()})
+    known = sorted({w for _, notice, *_ in (*PHRASES, *NOTICES) for w in notice.split()})
     found = words(table).select(F.explode(F.array_intersect("words", F.array(*map(F.lit, known)))).alias("word"))
     frequency = {r.word: r.n for r in found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = table.count()
@@ -96,5 +96,6 @@ def scan(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     return scanned.join(notices, "row", "left").select(
         F.col("id").alias(id), "n_words", F.coalesce("n_phrases", F.lit(0)).cast("long").alias("n_phrases"),
-        F.col("first_word").cast("long"), F.col("last_word").cast("long"), F.coalesce("phrase_labels", none).alias("phrase_labels"),
+        F.col("first_word").cast("long"), F.col("last_word").cast("long"),
+        F.coalesce("phrase_labels", none).alias("phrase_labels"),
         F.coalesce("labels", none).alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"))

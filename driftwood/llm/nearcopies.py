@@ -80,7 +80,8 @@ def related(links: DataFrame, texts: DataFrame) -> DataFrame:
     """The links (``a``, ``b``) between texts whose minima agree often enough."""
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in (2, 3))
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+                          for c in (2, 3))
             yield batch.select([0, 1]).filter(pa.array((one == other).mean(axis=1) >= RELATED))
 
     minima = texts.select(F.col("id"), "minima")
@@ -154,4 +155,5 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "do
     return (measured.select("id", "n_shingles", "digest")
             .join(texts.select("digest", F.col("id").alias("first_id")), "digest", "left")
             .join(least, F.col("first_id") == F.col("node"), "left")
-            .select(F.col("id").alias(id), "n_shingles", alone.alias("component_id"), F.col("id").eqNullSafe(alone).alias("kept")))
+            .select(F.col("id").alias(id), "n_shingles", alone.alias("component_id"),
+                    F.col("id").eqNullSafe(alone).alias("kept")))

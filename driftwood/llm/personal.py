@@ -204,7 +204,8 @@ def find(docs: DataFrame, model: SkipChain, sure: float = 0.9, id: str = "doc_id
         for batch in batches:
             texts = [t if (t := s.as_py()) and re.search("[0-9@]", t) else "" for s in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), wrap(map(patterned, texts)), wrap(labelled(texts, model, sure))], ["id", "patterned", "labelled"])
+                [batch.column(0), wrap(map(patterned, texts)), wrap(labelled(texts, model, sure))],
+                ["id", "patterned", "labelled"])
 
     span = "array<struct<start: long, end: long, kind: string>>"
     kind = docs.schema[id].dataType.simpleString()

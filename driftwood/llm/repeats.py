@@ -123,7 +123,8 @@ def sifted(ids: np.ndarray, first: np.ndarray, last: np.ndarray, bucket: np.ndar
         kept &= ~repeat
         kept[by_text[at]] = True
     place = first << 18 | np.where(settled & repeat, 0, last - first) << 2 | state
-    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (bucket, string, ids, place)], ["bucket", "string", "id", "place"])
+    return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (bucket, string, ids, place)],
+                                      ["bucket", "string", "id", "place"])
 
 
 #: ``place`` holds the first start, how many windows follow it, and what the row says; repeats have their last start in
@@ -188,7 +189,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(1)], pa.binary())], ["id", "text"])
+                [batch.column(0), pa.array([squeeze((t.as_py() or "").encode()) for t in batch.column(1)], pa.binary())],
+                ["id", "text"])
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +215,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id: str = "doc_id", text:
                 edges = [0, *(e for run in runs for e in run), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(data), len(data) - len(kept), len(runs), kept, [dict(zip(("start", "end"), r)) for r in runs]))
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+            kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(run)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [()] * 5, kinds))],
                 ["id", "n_bytes", "n_removed", "n_spans", "kept", "spans"])

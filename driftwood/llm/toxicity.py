@@ -106,7 +106,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text
     """Index up to ``sample`` labelled documents over the terms that tell the labels apart.
 
     A term is kept if it brings the share of label 1 at least halfway from its overall value to 1 and its
-    log-likelihood ratio is at least ``evidence``; of more than ``vocabulary`` such terms, the strongest stay. Rows without an id or label are skipped; of contradictory labels the larger counts.
+    log-likelihood ratio is at least ``evidence``; of more than ``vocabulary`` such terms, the strongest stay. Rows without an id or
+    label are skipped; of contradictory labels the larger counts.
     """
     known = labels.select(F.col(id).alias("example"), F.col(label).cast("int").alias("label")).dropna().groupBy(
         "example").agg(F.max("label").alias("label"))
