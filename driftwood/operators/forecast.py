@@ -121,3 +121,71 @@ def top_down(clean: DataFrame, first, last, parent: str = "region", keys: list[s
     series_fc = shares.join(parent_fc, parent).select(parent, *keys, "week_start",
                                                       (F.col("forecast") * F.col("share")).alias("forecast"))
     return parent_fc, series_fc
+
+
+# Simple models of a series, simplest first: an equal error goes to the first.
+MODELS = ["naive", "seasonal", "average", "trend"]
+YEAR = 52
+# Errors this close to the lowest one count as equal.
+ERROR_TIE = 1e-9
+
+
+def model_forecasts(present: DataFrame, cutoff: int, targets: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """``targets`` (keys and week number ``i``) with one column per model, learned from the weeks up to ``cutoff``.
+
+    ``naive`` repeats the last units, ``seasonal`` those of a year earlier, ``average`` their mean, and ``trend``
+    follows the least-squares line. Targets of series without weeks up to the cut-off go.
+    """
+    known = present.filter(F.col("i") <= cutoff)
+    learned = known.groupBy(*keys).agg(
+        F.max_by("units", "i").alias("naive"), F.avg("units").alias("average"),
+        F.regr_slope("units", "i").alias("_slope"), F.regr_intercept("units", "i").alias("_start"))
+    year_ago = known.select(*keys, (F.col("i") + YEAR).alias("i"), F.col("units").alias("_year_ago"))
+    return targets.join(learned, keys).join(year_ago, [*keys, "i"], "left").select(
+        *targets.columns, "naive", F.coalesce("_year_ago", "naive").alias("seasonal"), "average",
+        F.coalesce(F.col("_start") + F.col("_slope") * F.col("i"), "naive").alias("trend"))
+
+
+def validation_errors(present: DataFrame, cutoff: int, keys: list[str] = SERIES) -> DataFrame:
+    """Root mean squared error of every model over each series' weeks after ``cutoff``."""
+    tested = model_forecasts(present, cutoff, present.filter(F.col("i") > cutoff), keys)
+    return tested.groupBy(*keys).agg(*[
+        F.sqrt(F.avg((F.col("units") - F.col(m)) ** 2)).alias(m) for m in MODELS])
+
+
+def best_model_forecasts(present: DataFrame, errors: DataFrame, first, last_index: int, horizon: int = 4,
+                         keys: list[str] = SERIES) -> DataFrame:
+    """Forecasts of each series' most accurate model; a series without validation takes the naive one."""
+    lowest = F.least(*MODELS)
+    chosen = errors.select(*keys, lowest.alias("rmse"), F.coalesce(*[
+        F.when(F.col(m) <= lowest + ERROR_TIE, F.lit(m)) for m in MODELS]).alias("model"))
+    weeks = F.sequence(F.lit(last_index + 1), F.lit(last_index + horizon))
+    targets = present.select(*keys).distinct().select(*keys, F.explode(weeks).alias("i"))
+    rows = model_forecasts(present, last_index, targets, keys).join(chosen, keys, "left").withColumn(
+        "model", F.coalesce("model", F.lit(MODELS[0])))
+    value = F.coalesce(*[F.when(F.col("model") == m, F.col(m)) for m in MODELS])
+    return rows.select(*keys, F.date_add(F.lit(first), F.col("i") * 7).alias("week_start"), "model",
+                       F.col("rmse"), value.cast("double").alias("forecast"))
+
+
+def seasonal_top_down(clean: DataFrame, first, last, part: list[str], parent: str = "region", horizon: int = 4
+                      ) -> tuple[DataFrame, DataFrame]:
+    """``(parent_forecasts, part_forecasts)`` by proportions of historical averages.
+
+    A parent's forecast is its total a year earlier, NULL before the history. A part gets the share that its mean
+    weekly units have in the parent's; over the same weeks that is the share of their sums. Missing weeks count 0.
+    """
+    last_index = (last - first).days // 7
+    weekly = clean.withColumn("i", week_index(F.col("week_start"), first)).groupBy(parent, "i").agg(
+        F.coalesce(F.sum("units"), F.lit(0.0)).alias("total"))
+    year_ago = F.map_from_entries(F.collect_list(F.when(F.col("i") > last_index - YEAR, F.struct("i", "total"))))
+    parents = weekly.groupBy(parent).agg(F.sum("total").alias("_all"), year_ago.alias("_year"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")
+    before = F.col("_h") + last_index - YEAR
+    parent_forecasts = parents.select(parent, "_all", "_year", ahead).select(
+        parent, F.date_add(F.lit(last), F.col("_h") * 7).alias("week_start"),
+        F.when(before >= 0, F.coalesce(F.try_element_at("_year", before), F.lit(0.0))).alias("forecast"), "_all")
+    sums = clean.groupBy(parent, *part).agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("_part"))
+    parts = sums.join(parent_forecasts.withColumnRenamed(parent, "_parent"), F.col(parent).eqNullSafe(F.col("_parent")))
+    return parent_forecasts.drop("_all"), parts.select(
+        parent, *part, "week_start", (F.col("forecast") * F.try_divide("_part", "_all")).alias("forecast"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators.ordering import row_positions
@@ -50,6 +50,42 @@ def labels_as_of(observations: DataFrame, truth: DataFrame, observed_at: str, ke
             .withColumn(label, F.col("_b.label")).withColumn(at, F.col("_b.at")).drop("_b"))
 
 
+def features_as_of(observations: DataFrame, features: dict[str, DataFrame], delay: str = "0 seconds",
+                   lookback: str | None = None) -> DataFrame:
+    """Observations with one column per feature set: its value known ``delay`` before the observation.
+
+    Both kinds of table have an ``entity`` and a time ``at``; feature sets also have a ``value`` and an ``id``, whose
+    greatest wins among equal times (then the greatest value, NULL being smallest). With a ``lookback``, older values
+    do not count. Observations without an entity or time keep NULLs.
+
+    Rows meet in one window per entity and day, and each day starts from the last value of the days before, which
+    comes from a table with one row per entity and day: a busy entity spreads over many tasks.
+    """
+    own = observations.withColumn("_row", F.struct(*observations.columns))
+    timed = F.col("entity").isNotNull() & F.col("at").isNotNull()
+    asked = own.filter(timed).select("entity", (F.col("at") - F.expr(f"INTERVAL {delay}")).alias("_at"), "_row")
+    rows = asked
+    for name, table in features.items():
+        known = table.filter(timed).select("entity", F.col("at").alias("_at"), F.struct("at", "id", "value").alias(name))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    rows = rows.withColumn("_day", F.col("_at").cast("date"))
+    days = rows.groupBy("entity", "_day").agg(*[F.max(n).alias(n) for n in features])
+    before = Window.partitionBy("entity").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("entity", "_day", *[F.max(n).over(before).alias(f"_{n}") for n in features])
+    today = Window.partitionBy("entity", "_day").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = rows.select("entity", "_day", "_at", "_row", *[F.max(n).over(today).alias(n) for n in features]).filter(
+        F.col("_row").isNotNull()).join(carried, ["entity", "_day"])
+
+    def value(name: str) -> Column:
+        last = F.coalesce(name, f"_{name}")
+        if lookback is None:
+            return last["value"].alias(name)
+        return F.when(last["at"] >= F.col("_at") - F.expr(f"INTERVAL {lookback}"), last["value"]).alias(name)
+
+    untimed = own.filter(~timed).select("_row.*")
+    return latest.select("_row.*", *[value(n) for n in features]).unionByName(untimed, allowMissingColumns=True)
+
+
 def align_by_position(left: DataFrame, left_order: list[str], right: DataFrame, right_order: list[str]
                       ) -> DataFrame:
     """Pairs the i-th row of each side (0-based) by a full outer join on position; the shorter side pads NULLs."""

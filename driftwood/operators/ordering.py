@@ -14,7 +14,7 @@ The result is exact; the quantiles only balance the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _CUTS = "_cuts"
@@ -102,20 +102,24 @@ def group_sizes(df: DataFrame, by: list[str], name: str = "group_rows") -> DataF
 def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float], by: list[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at rank ``(n - 1) q``, per ``by`` group.
 
-    Positions come from ``row_positions``; only the two rows around each rank are kept, so no group's values are
-    gathered in one place. Returns ``(by..., n, <name>...)`` for the named quantiles.
+    Equal values are counted before they are ordered, so a value that fills a group is one row, and only the values
+    that hold a wanted rank contribute. Returns ``(by..., n, <name>...)`` for the named quantiles.
     """
     by = by or []
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = row_positions(vals.withColumn("_tie", F.monotonically_increasing_id()), ["_v", "_tie"], by, "_pos")
-    sized = group_sizes(ranked, by, "_n") if by else ranked.withColumn("_n", F.lit(vals.count()))
+    counts = (df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+              .groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    upto = running_totals(counts, by, "_v", ["_c"])
+    sized = upto.join(sizes, by) if by else upto.withColumn("_n", F.lit(sizes.first()["_n"]).cast("bigint"))
+
+    def holds(rank: Column) -> Column:
+        return (rank < F.col("cum__c")) & (rank >= F.col("cum__c") - F.col("_c"))
+
     picks = []
     for name, q in qs.items():
-        r = (F.col("_n") - 1) * F.lit(q)
-        lo, hi = F.floor(r), F.ceil(r)
-        frac = r - lo
-        contrib = (F.when(F.col("_pos") == lo, F.col("_v") * (1 - frac)).otherwise(F.lit(0.0))
-                   + F.when(F.col("_pos") == hi, F.col("_v") * frac).otherwise(F.lit(0.0)))
-        near = (F.col("_pos") == lo) | (F.col("_pos") == hi)
-        picks.append(F.sum(F.when(near, contrib)).alias(name))
+        rank = (F.col("_n") - 1) * F.lit(q)
+        low, high = holds(F.floor(rank)), holds(F.ceil(rank))
+        above = rank - F.floor(rank)
+        picks.append(F.sum(F.when(low & high, F.col("_v")).when(low, F.col("_v") * (1 - above))
+                           .when(high, F.col("_v") * above)).alias(name))
     return sized.groupBy(*by).agg(F.first("_n").cast("bigint").alias("n"), *picks)

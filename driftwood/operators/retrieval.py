@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from urllib.parse import urldefrag, urljoin
 
 import numpy as np
@@ -50,11 +52,9 @@ def chunk_tokens(text: Column, size: int = 768, overlap: int = 0) -> Column:
         F.array().cast("array<struct<chunk_index:int,tokens:array<string>>>"))
 
 
-def crack_and_chunk(pages: DataFrame, id_col: str = "page_id", size: int = 768, overlap: int = 0) -> DataFrame:
-    """Chunks of each page's text with ``Title: <title>`` prepended, ids ``<page>_<i>`` and SHA-256 hashes."""
-    p = pages.filter(F.col("html").isNotNull()).select(
-        id_col, "url", html_title(F.col("html")).alias("title"), html_text(F.col("html")).alias("_text"))
-    c = p.select(id_col, "url", "title", F.explode(chunk_tokens(F.col("_text"), size, overlap)).alias("_c"))
+def _titled_chunks(texts: DataFrame, id_col: str, size: int, overlap: int) -> DataFrame:
+    """Chunks of ``(id_col, url, title, _text)`` rows with ``Title: <title>`` prepended, ids ``<id>_<i>`` and hashes."""
+    c = texts.select(id_col, "url", "title", F.explode(chunk_tokens(F.col("_text"), size, overlap)).alias("_c"))
     content = F.concat(F.lit("Title: "), F.col("title"), F.lit("\n\n"), F.array_join("_c.tokens", " "))
     return c.select(
         F.concat_ws("_", F.col(id_col).cast("string"), F.col("_c.chunk_index").cast("string")).alias("chunk_id"),
@@ -62,6 +62,37 @@ def crack_and_chunk(pages: DataFrame, id_col: str = "page_id", size: int = 768,
     ).withColumn("content_hash", F.sha2(F.col("content"), 256))
 
 
+def crack_and_chunk(pages: DataFrame, id_col: str = "page_id", size: int = 768, overlap: int = 0) -> DataFrame:
+    """Titled chunks of each page's text."""
+    return _titled_chunks(pages.filter(F.col("html").isNotNull()).select(
+        id_col, "url", html_title(F.col("html")).alias("title"), html_text(F.col("html")).alias("_text")),
+        id_col, size, overlap)
+
+
+DOCUMENT_EXTENSIONS = (".md", ".txt", ".html")
+
+
+def chunk_files(files: DataFrame, base_url: str, extensions: tuple[str, ...] = DOCUMENT_EXTENSIONS, size: int = 768,
+                overlap: int = 0, rewrite: tuple[str, str] | None = None) -> DataFrame:
+    """Titled chunks of ``(path, content)`` files: web pages, Markdown and plain text, told apart by extension.
+
+    A web page has its own title, a Markdown file its first top-level heading, any other file its name. The link is
+    ``base_url`` and the path, changed by ``rewrite`` (pattern, replacement) where given.
+    """
+    path, content = F.col("path"), F.col("content")
+    wanted = files.filter(reduce(or_, [path.endswith(e) for e in extensions]) & content.isNotNull())
+    is_page, is_markdown = path.endswith(".html"), path.endswith(".md")
+    title = (F.when(is_page, html_title(content))
+             .when(is_markdown, stripped(F.regexp_extract(content, r"(?md)^# (.*)$", 1)))
+             .otherwise(F.substring_index(path, "/", -1)))
+    text = F.when(is_page, html_text(content)).otherwise(F.trim(F.regexp_replace(content, r"\s+", " ")))
+    url = F.concat(F.lit(base_url), path)
+    if rewrite:
+        url = F.regexp_replace(url, *rewrite)
+    return _titled_chunks(wanted.select("path", url.alias("url"), title.alias("title"), text.alias("_text")), "path", size,
+                          overlap)
+
+
 def _resolve(base: str | None, ref: str | None) -> str | None:
     if base is None or ref is None:
         return None

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.functions.stats import kolmogorov_pvalue
 from driftwood.operators.drift import MIN_STDDEV, _kl_term
 from driftwood.operators.ordering import running_totals
 
@@ -41,6 +42,30 @@ def sliced_js(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
         F.lit(0.0), F.col("_t") + 0.5 * (1 - F.col("_seen")))).alias("metric_value"), "target_count")
 
 
+def sliced_ks(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
+    """Kolmogorov-Smirnov test per ``(slice, feature_name)``; inputs are long tables with ``x``.
+
+    Between two values of a slice its distribution function is constant, so the gap to the baseline's is largest at
+    a value of the slice or just before one: the baseline is only counted up to and below each value.
+    """
+    values = (base.select(FEATURE, "x", F.lit(1).alias("n")).unionByName(prod.select(FEATURE, "x", F.lit(0).alias("n")))
+              .groupBy(FEATURE, "x").agg(F.sum("n").alias("b")))
+    upto = running_totals(values, [FEATURE], "x", ["b"])
+    own = prod.groupBy(slice_col, FEATURE, "x").agg(F.count(F.lit(1)).alias("c"))
+    sizes = own.groupBy(slice_col, FEATURE).agg(F.sum("c").alias("target_count"))
+    total = base.groupBy(FEATURE).agg(F.count(F.lit(1)).alias("baseline_count"))
+    rows = (running_totals(own, [slice_col, FEATURE], "x", ["c"]).join(upto, [FEATURE, "x"])
+            .join(sizes, [slice_col, FEATURE]).join(F.broadcast(total), FEATURE))
+    at = F.col("cum_b") / F.col("baseline_count") - F.col("cum_c") / F.col("target_count")
+    before = ((F.col("cum_b") - F.col("b")) / F.col("baseline_count")
+              - (F.col("cum_c") - F.col("c")) / F.col("target_count"))
+    gaps = rows.groupBy(slice_col, FEATURE).agg(
+        F.max(F.greatest(F.abs(at), F.abs(before))).alias("statistic"),
+        F.first("baseline_count").alias("baseline_count"), F.first("target_count").alias("target_count"))
+    return gaps.withColumn("p_value", kolmogorov_pvalue(
+        F.col("statistic"), F.col("baseline_count").cast("double"), F.col("target_count").cast("double")))
+
+
 def sliced_wasserstein(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
     """Normalised Wasserstein distance per ``(slice, feature_name)``; inputs are long tables with ``x``."""
     # Baseline: distinct points with share F, integral G and rank.

@@ -50,15 +50,32 @@ def chat_prompts(spark: SparkSession, tables: str, system: str = DEFAULT_SYSTEM,
 def prompt_crafting(spark: SparkSession, tables: str, dataset: str = "mcq_science", n_shots: int = 3,
                     seed: int = 0) -> DataFrame:
     """Few-shot completion prompts for a dataset's test items, shots drawn by seed from its dev split."""
-    bi = items(spark, tables).filter(F.col("dataset") == dataset)
-    inputs = bi.filter((F.col("split") == "test") & F.col("question").isNotNull())
-    pool = bi.filter((F.col("split") == "dev") & F.col("question").isNotNull() & F.col("answer_key").isNotNull()) \
-        .select("item_id", "question", "answer_key")
-    shots = DS.assign_shots(inputs.select("item_id"), pool, "item_id", n_shots, seed)
+    inputs, pool = _inputs_and_pool(spark, tables, dataset)
+    shots = DS.assign_shots(inputs.select("item_id"), pool.select("item_id", "question", "answer_key"), "item_id", n_shots, seed)
     return DS.completion_prompts(inputs.select("item_id", "question", "answer_key"), shots, "item_id",
                                  "question", "answer_key")
 
 
+def _inputs_and_pool(spark: SparkSession, tables: str, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """A dataset's test items with a question, and its dev items with a question and an answer key."""
+    asked = items(spark, tables).filter((F.col("dataset") == dataset) & F.col("question").isNotNull())
+    return asked.filter(F.col("split") == "test"), asked.filter((F.col("split") == "dev") & F.col("answer_key").isNotNull())
+
+
+def chat_prompt_crafting(spark: SparkSession, tables: str, dataset: str = "mcq_science", n_shots: int = 3, seed: int = 0,
+                         system: str = DEFAULT_SYSTEM, prefix: str = "", labels: dict[str, str] | None = None) -> DataFrame:
+    """Few-shot chats for a dataset's test items, shots drawn by seed from its dev split."""
+    question = F.concat(stripped(F.col("question")), DS.lettered_choices(F.col("choices"))).alias("text")
+    inputs, pool = (side.select("item_id", question, "answer_key") for side in _inputs_and_pool(spark, tables, dataset))
+    shots = DS.assign_shots(inputs.select("item_id"), pool, "item_id", n_shots, seed)
+    return DS.chat_shot_prompts(inputs, shots, "item_id", "text", "answer_key", system, prefix, labels)
+
+
+def chat_prompt_crafting_job(spark: SparkSession, tables: str, out: str, **kw) -> None:
+    """Write the chats as JSON records."""
+    write_table(chat_prompt_crafting(spark, tables, **kw), out, "jsonl")
+
+
 def prompt_crafting_job(spark: SparkSession, tables: str, out: str, **kw) -> None:
     """Write the prompts as JSON records and their checksum with row count and prompt length statistics."""
     prompts = prompt_crafting(spark, tables, **kw)
@@ -148,6 +165,31 @@ def benchmark_answer_eval_job(spark: SparkSession, tables: str, out: str) -> Non
     write_table(benchmark_answer_eval(spark, tables), f"{out}/metrics")
 
 
+# How answers are found in the generations of each dataset; the others are taken as they are.
+EXTRACTIONS = {
+    "arith_word": DS.Extraction(number="last"),
+    "mcq_science": DS.Extraction(prefixes=("Answer: ",), candidates=("A", "B", "C", "D")),
+}
+
+
+def postprocess_inferences(spark: SparkSession, tables: str, extractions: dict[str, DS.Extraction] | None = None
+                           ) -> DataFrame:
+    """The answer in every raw generation, next to the item's first reference answer."""
+    settings = EXTRACTIONS if extractions is None else extractions
+    bi = items(spark, tables).select("item_id", "dataset", "question", F.try_element_at("answers", F.lit(1)).alias("_truth"))
+    raw = F.col("raw_output")
+    answers = [F.when(F.col("dataset") == name, F.struct(e.answer(raw, F.col("question")).alias("text")))
+               for name, e in settings.items()]
+    return outputs(spark, tables).join(bi, "item_id", "left").select(
+        "output_id", "item_id", "model", F.coalesce(*answers, F.struct(raw.alias("text"))).text.alias("prediction"),
+        F.coalesce("_truth", F.lit("")).alias("ground_truth"))
+
+
+def postprocess_inferences_job(spark: SparkSession, tables: str, out: str, extractions=None) -> None:
+    """Write the predictions with their ground truth."""
+    write_table(postprocess_inferences(spark, tables, extractions), out)
+
+
 def _summaries(spark: SparkSession, tables: str):
     bi = items(spark, tables).filter((F.col("dataset") == "news_summary") & (F.size("answers") > 0))
     refs = bi.select("item_id", F.posexplode("answers").alias("ref_id", "ref")).select(

@@ -73,3 +73,45 @@ def hierarchical_forecast_job(spark: SparkSession, tables: str, out: str, horizo
     regions, series = FC.top_down(clean, first, last, "region", FC.SERIES, horizon)
     write_table(regions, f"{out}/region_forecasts")
     write_table(series, f"{out}/series_forecasts")
+
+
+def _present_weeks(spark: SparkSession, tables: str):
+    """Weeks with units, numbered from the table's first week, with that week and the last week's number."""
+    clean = clean_history(spark, tables)
+    first, last = FC.week_span(clean)
+    present = clean.filter(F.col("units").isNotNull()).select(
+        *FC.SERIES, FC.week_index(F.col("week_start"), first).alias("i"), F.col("units").cast("double").alias("units"))
+    return present, first, (last - first).days // 7
+
+
+def best_model_forecast(spark: SparkSession, tables: str, horizon: int = 4, validation_weeks: int = 12) -> DataFrame:
+    """Forecasts per series by whichever simple model did best over the last ``validation_weeks``."""
+    present, first, last = _present_weeks(spark, tables)
+    return FC.best_model_forecasts(present, FC.validation_errors(present, last - validation_weeks), first, last, horizon)
+
+
+def best_model_forecast_job(spark: SparkSession, tables: str, out: str, horizon: int = 4, validation_weeks: int = 12
+                            ) -> None:
+    """Write every model's validation error per series, and the forecasts."""
+    present, first, last = _present_weeks(spark, tables)
+    write_table(FC.validation_errors(present, last - validation_weeks), f"{out}/validation")
+    errors = spark.read.parquet(f"{out}/validation")
+    write_table(FC.best_model_forecasts(present, errors, first, last, horizon), f"{out}/forecasts")
+
+
+# Columns that name a part of a region at each level of the hierarchy.
+LEVELS = {"family": ["family"], "store": ["store_id"], "series": FC.SERIES}
+
+
+def hierarchy_level_forecast(spark: SparkSession, tables: str, level: str = "family", horizon: int = 4) -> DataFrame:
+    """Region forecasts with their season, allocated to a level by proportions of historical averages."""
+    clean = clean_history(spark, tables)
+    return FC.seasonal_top_down(clean, *FC.week_span(clean), LEVELS[level], "region", horizon)[1]
+
+
+def hierarchy_level_forecast_job(spark: SparkSession, tables: str, out: str, level: str = "family") -> None:
+    """Write the region forecasts and the allocated ones."""
+    clean = clean_history(spark, tables)
+    regions, parts = FC.seasonal_top_down(clean, *FC.week_span(clean), LEVELS[level])
+    write_table(regions, f"{out}/region_forecasts")
+    write_table(parts, f"{out}/{level}_forecasts")

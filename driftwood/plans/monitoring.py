@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import alerts as A
@@ -171,6 +171,18 @@ def select_features(spark: SparkSession, tables: str, mode: str = "all", names:
     return spark.createDataFrame(chosen, "feature_name string, data_type string")
 
 
+def select_features_types(spark: SparkSession, tables: str, numerical: list[str] | None = None,
+                          categorical: list[str] | None = None) -> DataFrame:
+    """The features to monitor with their storage type and kind; a name listed by the caller is of that kind."""
+    base = baseline(spark, tables)
+    chosen = FS.select_features(base, production(spark, tables), NON_FEATURES)
+    names = [name for name, _ in chosen]
+    kinds = dict.fromkeys(categorical or [], D.CATEGORY) | dict.fromkeys(numerical or [], D.NUMERICAL)
+    typed = classify_features(drop_null_rows(base.select(*names), names), names, kinds)
+    return spark.createDataFrame([(f.name, f.spark_type.simpleString(), f.data_type) for f in typed],
+                                 "feature_name string, data_type string, feature_type string")
+
+
 def impute_features(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
     """Production records with NULL numbers set to the column median and NULL categories to the column mode."""
     feats = feature_types(spark, tables)
@@ -187,6 +199,19 @@ def data_quality_signal(spark: SparkSession, tables: str, start=None, end=None,
     return Q.quality_signal(base, prod, feats, tolerance)
 
 
+def quality_by_window(spark: SparkSession, tables: str, tolerance: float = 0.5) -> DataFrame:
+    """Quality rates per feature of every hourly folder of inputs, with the change since the folder before it."""
+    records = E.folder_records(read_named(spark, tables, "input_logs"), read_named(spark, tables, "payload_files"))
+    return Q.quality_by_window(baseline(spark, tables).select(*FEATURES), records.select("window_start", *FEATURES),
+                               feature_types(spark, tables), "window_start", tolerance)
+
+
+def quality_by_window_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the metric table and its breached rows as alerts."""
+    write_table(quality_by_window(spark, tables), f"{out}/metrics")
+    write_table(spark.read.parquet(f"{out}/metrics").filter("breached"), f"{out}/alerts")
+
+
 def data_quality_signal_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> None:
     """Write the baseline profile, the metric table and the breached rows as alerts."""
     feats = feature_types(spark, tables)
@@ -311,40 +336,122 @@ def cohort_metrics(spark: SparkSession, tables: str, start=None, end=None, categ
     return EV.cohort_accuracy(rows, correct, categorical, numerical)
 
 
+# Cohorts of a model scorecard: filters (column, method, argument) that must all hold.
+SCORECARD_COHORTS = {
+    "young_online": [("customer_age", "less", 30), ("channel", "includes", ["web", "app"])],
+    "large_abroad": [("txn_amount", "greater", 100), ("country", "excludes", ["US"])],
+    "mid_tenure": [("tenure_days", "in the range of", [365, 1095])],
+}
+
+
+def scorecard_cohorts(spark: SparkSession, tables: str, cohorts: dict[str, list[tuple]] | None = None) -> DataFrame:
+    """Population and accuracy of named cohorts of labelled production records."""
+    correct = F.coalesce(F.col("predicted_label") == F.col("actual_label"), F.lit(False))
+    return EV.filtered_cohorts(labelled_requests(spark, tables), correct, cohorts or SCORECARD_COHORTS)
+
+
 def signal_metrics(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
-    """Metric rows of every monitoring signal, tagged by signal; ``feature_name`` is '' where there is none."""
+    """Metric rows of every signal that can have thresholds, tagged by signal and ``group``: the feature, or ''."""
     from driftwood.plans import tracing
 
-    cols = ["signal", "feature_name", "metric_name", "metric_value", "threshold_value"]
-    drift = data_drift_signal(spark, tables, start, end).select(F.lit("data_drift").alias("signal"), *cols[1:])
-    pred = prediction_drift_signal(spark, tables, start, end).select(F.lit("prediction_drift").alias("signal"),
-                                                                     *cols[1:])
-    quality = data_quality_signal(spark, tables, start, end).select(
-        F.lit("data_quality").alias("signal"), "feature_name", "metric_name",
-        F.col("target_value").alias("metric_value"), "threshold_value")
-    perf = model_performance_signal(spark, tables, start, end).select(
-        F.lit("model_performance").alias("signal"), F.lit("").alias("feature_name"), "metric_name",
-        "metric_value", "threshold_value")
-    gen = tracing.generation_quality_signal(spark, tables).select(
-        F.lit("generation_quality").alias("signal"), F.lit("").alias("feature_name"), "metric_name",
-        "metric_value", "threshold_value")
-    return drift.unionByName(pred).unionByName(quality).unionByName(perf).unionByName(gen)
+    def rows(signal: str, metrics: DataFrame, group: str | None = "feature_name", value: str = "metric_value") -> DataFrame:
+        return metrics.select(F.lit(signal).alias("signal"), "metric_name",
+                              (F.col(group) if group else F.lit("")).alias("group"),
+                              F.col(value).alias("metric_value"), "threshold_value")
+
+    return (rows("data_drift_signal", data_drift_signal(spark, tables, start, end))
+            .unionByName(rows("prediction_drift_signal", prediction_drift_signal(spark, tables, start, end)))
+            .unionByName(rows("data_quality_signal", data_quality_signal(spark, tables, start, end), value="target_value"))
+            .unionByName(rows("model_performance_signal", model_performance_signal(spark, tables, start, end), None))
+            .unionByName(rows("generation_quality_signal", tracing.generation_quality_signal(spark, tables), None)))
+
+
+def monitoring_run(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
+    """Metrics of all signals of a deployed model by group and dimension, with thresholds and breach flags.
+
+    Token statistics are grouped by node, with the model (or ``Aggregate``) as the dimension, and have no thresholds.
+    """
+    from driftwood.plans import tracing
+
+    tokens = tracing.token_statistics_signal(spark, tables).select(
+        F.lit("token_statistics_signal").alias("signal"), "metric_name", "group",
+        F.col("group_pivot").alias("group_dimension"), "metric_value",
+        F.lit(None).cast("double").alias("threshold_value"))
+    metrics = signal_metrics(spark, tables, start, end).withColumn("group_dimension", F.lit("")).unionByName(tokens)
+    return metrics.select("signal", "metric_name", "group", "group_dimension", "metric_value", "threshold_value",
+                          A.crossed().alias("breached"))
+
+
+def signal_documents(metrics: DataFrame) -> DataFrame:
+    """One JSON document per signal: metrics, their groups and the groups' dimensions, ``Aggregate`` being the group
+    itself."""
+    def nested(name: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(name, value)))
+
+    whole = F.col("group_dimension").isin("", "Aggregate")
+    value = F.struct(F.col("metric_value").alias("value"), F.col("threshold_value").alias("threshold"), "breached")
+    groups = metrics.groupBy("signal", "metric_name", "group").agg(
+        F.first(F.when(whole, value), ignorenulls=True).alias("total"),
+        F.map_from_entries(F.collect_list(F.when(~whole, F.struct("group_dimension", value)))).alias("dimensions"))
+    named = groups.withColumn("_g", F.struct("total.*", "dimensions")).groupBy("signal", "metric_name").agg(
+        nested("group", "_g").alias("groups"))
+    return named.groupBy("signal").agg(F.to_json(nested("metric_name", "groups")).alias("metrics"))
+
+
+def monitoring_run_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> list[str]:
+    """Write all metrics, a document per signal, the histograms of the drift features and the ratings that violate
+    their threshold; return one alert text per breaching signal."""
+    from driftwood.operators import ratings
+    from driftwood.plans import tracing
+
+    write_table(monitoring_run(spark, tables, start, end), f"{out}/metrics")
+    metrics = spark.read.parquet(f"{out}/metrics")
+    write_table(signal_documents(metrics), f"{out}/documents", "jsonl")
+    feature_histograms_job(spark, tables, f"{out}/histograms", start, end)
+    write_table(ratings.violations(tracing.judge_ratings(spark, tables)), f"{out}/samples")
+    return _alerts(metrics.filter("breached"))
+
+
+def _alerts(breached: DataFrame) -> list[str]:
+    """One logged text per signal with breached rows."""
+    found = breached.groupBy("signal").agg(F.count(F.lit(1)).alias("n")).orderBy("signal").collect()
+    alerts = [f"signal {r['signal']} breached {r['n']} thresholds" for r in found]
+    for a in alerts:
+        log.warning(a)
+    return alerts
 
 
 def threshold_breaches(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:
     """Metric rows of all monitoring signals that breach their threshold in the worse direction."""
-    return A.breaches(signal_metrics(spark, tables, start, end))
+    return A.breaches(signal_metrics(spark, tables, start, end)).select(
+        "signal", F.col("group").alias("feature_name"), "metric_name", "metric_value", "threshold_value")
 
 
 def threshold_breaches_job(spark: SparkSession, tables: str, out: str, start=None, end=None) -> list[str]:
     """Write the breaching rows and return one alert text per breaching signal."""
     rows = threshold_breaches(spark, tables, start, end)
     write_table(rows, out)
-    found = spark.read.parquet(out).groupBy("signal").agg(F.count(F.lit(1)).alias("n")).collect()
-    alerts = [f"signal {r['signal']} breached {r['n']} thresholds" for r in found]
-    for a in alerts:
-        log.warning(a)
-    return alerts
+    return _alerts(spark.read.parquet(out))
+
+
+def _frequent_sources(spark: SparkSession, tables: str, start, end, min_rows: int):
+    """``complete_sides`` with the production rows of sources that have at least ``min_rows`` of them."""
+    base, prod, feats = complete_sides(spark, tables, start, end)
+    big = prod.groupBy("source").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
+    return base, prod.join(big.select("source"), "source", "left_semi"), feats
+
+
+def drift_by_source_ks(spark: SparkSession, tables: str, start=None, end=None, min_rows: int = 100) -> DataFrame:
+    """Kolmogorov-Smirnov test per numerical feature and deployment source, next to the default drift measure."""
+    base, prod, feats = _frequent_sources(spark, tables, start, end, min_rows)
+    names = [f.name for f in feats if f.data_type == D.NUMERICAL]
+    sides = D.numeric_long(base, names, D.BASE), D.numeric_long(prod, names, D.PROD, ["source"])
+    distance = SL.sliced_wasserstein(*sides, "source").select(
+        "source", "feature_name", F.col("metric_value").alias("default_metric_value"))
+    return SL.sliced_ks(*sides, "source").join(distance, ["source", "feature_name"]).select(
+        "source", "feature_name", "statistic", "p_value", "default_metric_value",
+        F.col("baseline_count").cast("bigint").alias("baseline_count"),
+        F.col("target_count").cast("bigint").alias("target_count"))
 
 
 def drift_by_source(spark: SparkSession, tables: str, start=None, end=None, min_rows: int = 100,
@@ -354,9 +461,7 @@ def drift_by_source(spark: SparkSession, tables: str, start=None, end=None, min_
     Sources with fewer than ``min_rows`` complete production rows are left out. The baseline is never copied per
     source: see ``operators.sliced``.
     """
-    base, prod, feats = complete_sides(spark, tables, start, end)
-    big = prod.groupBy("source").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
-    prod = prod.join(big.select("source"), "source", "left_semi")
+    base, prod, feats = _frequent_sources(spark, tables, start, end, min_rows)
     num = [f.name for f in feats if f.data_type == D.NUMERICAL]
     cat = [f.name for f in feats if f.data_type == D.CATEGORY]
     parts = []

@@ -88,6 +88,11 @@ def span_token_statistics_job(spark: SparkSession, tables: str, out: str) -> Non
     write_table(U.span_token_summary(tokens), f"{out}/metrics")
 
 
+def latency_by_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Latency of LLM spans in milliseconds, per model and over all of them (``Aggregate``)."""
+    return U.model_latency(normalize_spans(spark, tables))
+
+
 def judge_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Latest parsable rating 1 to 5 per trace and metric."""
     return R.latest_ratings(read_named(spark, tables, "judge_replies"))

@@ -97,18 +97,21 @@ def resolve_payloads(envelopes: DataFrame, payload_files: DataFrame, record_sche
     return resolved.withColumn("rejected", F.col("records").isNull())
 
 
-def flatten_records(resolved: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per payload record with its request key, position and the envelope's time and source."""
+def flatten_records(resolved: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One row per payload record with its request key, position and the envelope's time and source, and any further
+    envelope columns to ``keep``."""
+    keep = keep or []
     cid = F.coalesce(F.col("correlationid"), F.col("xrequestid"))
     return (
         resolved.filter(~F.col("rejected"))
-        .select(cid.alias("correlationid"), "time", "source", F.posexplode("records").alias("record_index", "r"))
+        .select(cid.alias("correlationid"), "time", "source", *keep, F.posexplode("records").alias("record_index", "r"))
         .select(
             "correlationid",
             F.col("record_index").cast("int").alias("record_index"),
             F.concat_ws("_", "correlationid", F.col("record_index").cast("string")).alias("correlation_key"),
             "time",
             "source",
+            *keep,
             *[F.col(f"r.{f}").alias(f) for f in fields],
         )
     )
@@ -150,3 +153,9 @@ def prediction_records(envelopes: DataFrame, payload_files: DataFrame, start=Non
                        validate: bool = False) -> DataFrame:
     """Prediction records from model-output envelopes, keyed like the input records."""
     return collect_records(envelopes, payload_files, OUTPUT_RECORD_SCHEMA, OUTPUT_FIELDS, start, end, validate)
+
+
+def folder_records(envelopes: DataFrame, payload_files: DataFrame) -> DataFrame:
+    """Production feature records with ``window_start``, the hour of the folder that their envelope landed in."""
+    landed = envelopes.withColumn("window_start", F.to_timestamp_ntz("folder", F.lit("yyyy/MM/dd/HH")))
+    return flatten_records(resolve_payloads(landed, payload_files, INPUT_RECORD_SCHEMA), INPUT_FIELDS, ["window_start"])

@@ -64,6 +64,15 @@ def read_table(
     return df
 
 
+def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``(path, content)`` of the UTF-8 files below a folder whose names match ``pattern``; paths are relative to it."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+             .load(folder))
+    inside = F.concat(F.lit(folder.rstrip("/").split(":", 1)[-1].rstrip("/")), F.lit("/"))
+    start = F.instr("path", inside) + F.length(inside)
+    return files.select(F.substr("path", start).alias("path"), F.decode("content", F.lit("UTF-8")).alias("content"))
+
+
 def write_table(df: DataFrame, path: str, format: str = "parquet", split_by_status: str | None = None) -> None:
     """Overwrite a table; with ``split_by_status`` the rows land in one folder per value of that column."""
     fmt = _FORMATS[format.lower()]
