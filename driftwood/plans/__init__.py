@@ -16,9 +16,11 @@ def statement(name: str) -> str:
 
 def composed(name: str) -> str:
     """A statement with its shared parts filled in: ``__PREDICTIONS__`` and ``__INPUTS__`` (the record
-    statements), ``__BACKTEST__`` (the naive backtest), ``__DEMAND__`` (the cleaned weekly demand) and
+    statements), ``__RATES__`` (quality rates with NULLs filled), ``__BACKTEST__`` (the naive backtest), ``__DEMAND__`` (the cleaned weekly demand) and
     ``__COMPLETE__`` (baseline and production rows with every feature, in long form)."""
     text = statement(name).replace("__BACKTEST__", statement("naive_backtest"))
+    text = text.replace("__RATES__", statement("_filled_rates").strip())
+    text = text.replace("__SOURCE_DRIFT__", statement("source_drift")).replace("__FORMATTED__", statement("formatted_predictions"))
     text = text.replace("__COMPLETE__", statement("_complete_sides").strip())
     text = text.replace("__HITS__", statement("best_trace_hits"))
     text = text.replace("__LABELLED__", statement("_labelled").strip())

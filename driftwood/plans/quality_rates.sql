@@ -1,39 +1,8 @@
 -- NULL, type-error and out-of-bounds rates per feature on both sides, thresholds from baseline rates plus 0.5.
 WITH __COMPLETE__,
-allp AS (SELECT * FROM prod),
-sides AS (
-    SELECT 0 AS side, txn_amount, customer_age, tenure_days, channel, country, is_new_customer, device_score FROM baseline_rows
-    UNION ALL
-    SELECT 1, txn_amount, customer_age, tenure_days, channel, country, is_new_customer, device_score FROM allp
-),
-lng AS (
-    SELECT side, 'txn_amount' AS f, txn_amount AS x, CAST(txn_amount AS VARCHAR) AS v FROM sides
-    UNION ALL SELECT side, 'customer_age', customer_age, CAST(customer_age AS VARCHAR) FROM sides
-    UNION ALL SELECT side, 'tenure_days', tenure_days, CAST(tenure_days AS VARCHAR) FROM sides
-    UNION ALL SELECT side, 'device_score', device_score, CAST(device_score AS VARCHAR) FROM sides
-    UNION ALL SELECT side, 'channel', NULL, channel FROM sides
-    UNION ALL SELECT side, 'country', NULL, country FROM sides
-    UNION ALL SELECT side, 'is_new_customer', NULL, CAST(is_new_customer AS VARCHAR) FROM sides
-),
-bounds AS (SELECT f, min(x) AS mn, max(x) AS mx FROM lng WHERE side = 0 AND x IS NOT NULL GROUP BY f),
-domain AS (SELECT DISTINCT f, v FROM lng WHERE side = 0 AND v IS NOT NULL),
-flags AS (
-    SELECT l.side, l.f, k.t, l.v IS NULL AS is_null,
-           CASE WHEN l.v IS NULL THEN false
-                WHEN k.t = 'numerical' THEN l.x < b.mn OR l.x > b.mx
-                ELSE NOT EXISTS (SELECT 1 FROM domain d WHERE d.f = l.f AND d.v = l.v) END AS oob
-    FROM lng l JOIN kinds k ON k.f = l.f LEFT JOIN bounds b ON b.f = l.f
-),
-per AS (
-    SELECT side, f, any_value(t) AS t, count(*) AS n, count(*) FILTER (WHERE is_null) AS nulls,
-           count(*) FILTER (WHERE NOT is_null) AS present, count(*) FILTER (WHERE oob) AS oob FROM flags GROUP BY side, f
-),
-rates AS (
-    SELECT side, f, t, n, 'NullValueRate' AS m, round(nulls / n, 5) AS r FROM per
-    UNION ALL SELECT side, f, t, n, 'DataTypeErrorRate', round(CASE WHEN present = 0 THEN nulls ELSE 0 END / n, 5) FROM per
-    UNION ALL SELECT side, f, t, n, 'OutOfBoundsRate', round(oob / n, 5) FROM per
-)
+judged AS (SELECT 'production' AS w, * FROM prod),
+__RATES__
 SELECT b.f AS feature_name, b.t AS data_type, b.m AS metric_name, b.r AS baseline_value, p.r AS target_value,
        b.r + 0.5 AS threshold_value, p.r > b.r + 0.5 AS breached, CAST(b.n AS BIGINT) AS baseline_count,
        CAST(p.n AS BIGINT) AS target_count
-FROM rates b JOIN rates p ON p.f = b.f AND p.m = b.m AND b.side = 0 AND p.side = 1
+FROM rates b JOIN rates p ON p.f = b.f AND p.m = b.m AND b.w = 'baseline' AND p.w = 'production'
