@@ -70,7 +70,7 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> Data
              .load(folder))
     inside = F.concat(F.lit(folder.rstrip("/").split(":", 1)[-1].rstrip("/")), F.lit("/"))
     start = F.instr("path", inside) + F.length(inside)
-    return files.select(F.substr("path", start).alias("path"), F.decode("content", F.lit("UTF-8")).alias("content"))
+    return files.select(F.substr("path", start).alias("path"), F.decode("content", "UTF-8").alias("content"))
 
 
 def write_table(df: DataFrame, path: str, format: str = "parquet", split_by_status: str | None = None) -> None:
