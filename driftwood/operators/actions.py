@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators.ordering import row_positions
+from driftwood.session import cut_lineage
 
 BAD_BELOW = 4
 GOOD_AT = 5
@@ -34,6 +35,7 @@ def balanced(labels: DataFrame, seed: int = 0) -> DataFrame:
 
 def topic_groups(rows: DataFrame, text: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Adds ``topic``: a k-means cluster of TF-IDF vectors of ``text`` (k at most the number of rows)."""
+    rows = cut_lineage(rows)
     n = rows.count()
     if n == 0:
         return rows.withColumn("topic", F.lit(None).cast("int"))
@@ -110,3 +112,21 @@ def merged_actions(found: DataFrame, samples: DataFrame, kept: list[tuple[str, s
     head = f.groupBy("index_id").agg(F.array_sort(F.collect_set("detector")).alias("detectors"),
                                      F.max("confidence").alias("confidence"))
     return head.join(counts, "index_id", "left").join(lists, "index_id", "left")
+
+
+def query_groups(samples: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per index its question topics, the one that explains most poor answers first.
+
+    A topic's ``excess`` is the number of bad samples above what it would have at the index's overall share of them;
+    ``question`` is that of its worst sample. ``topics`` has ``trace_id``, ``topic`` and ``question``.
+    """
+    bad = F.col("side") == "bad"
+    per_topic = samples.join(topics, "trace_id").groupBy("index_id", "topic").agg(
+        F.count_if(bad).alias("n_bad"), F.count_if(~bad).alias("n_good"),
+        F.min_by("question", F.struct(~bad, F.col("r"), "trace_id")).alias("question"))
+    index = Window.partitionBy("index_id")
+    share = F.sum("n_bad").over(index) / F.sum(F.col("n_bad") + F.col("n_good")).over(index)
+    ranked = per_topic.withColumn("excess", F.col("n_bad") - share * (F.col("n_bad") + F.col("n_good")))
+    return ranked.groupBy("index_id").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct((-F.col("excess")).alias("order"), "topic", "n_bad", "n_good", "excess", "question"))),
+        lambda g: g.dropFields("order")).alias("query_groups"))

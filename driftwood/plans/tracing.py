@@ -11,6 +11,7 @@ from driftwood.operators import actions as ACT
 from driftwood.operators import ratings as R
 from driftwood.operators import traces as TR
 from driftwood.operators import usage as U
+from driftwood.session import cut_lineage
 from driftwood.sources import spans as SP
 from driftwood.sources.files import read_named, write_table
 
@@ -165,18 +166,23 @@ def problem_traffic_groups(spark: SparkSession, tables: str, metrics: list[str]
 
 
 def _findings(spark: SparkSession, tables: str, metric: str) -> tuple[DataFrame, DataFrame]:
-    """Findings per retrieval index and the traces behind them."""
+    """Findings per retrieval index and the traces behind them, computed once."""
     ratings = judge_ratings(spark, tables)
     pairs = R.trace_pairs(ratings, metric)
     index = trace_indexes(spark, tables)
-    found = ACT.findings(R.low_retrieval(pairs, index), R.rank_sum_test(pairs, index))
-    return found, ACT.finding_samples(found, pairs, index)
+    found = cut_lineage(ACT.findings(R.low_retrieval(pairs, index), R.rank_sum_test(pairs, index)))
+    return found, cut_lineage(ACT.finding_samples(found, pairs, index))
 
 
 def action_analyzer(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:
-    """Retrieval indexes that explain poor generation quality, with detectors, confidence and sample traces."""
+    """Retrieval indexes that explain poor generation quality, with detectors, confidence, sample traces and the groups
+    of similar questions that fare worst."""
     found, samples = _findings(spark, tables, metric)
-    return ACT.merged_actions(found, samples, ACT.dedupe(found, samples))
+    kept = ACT.dedupe(found, samples)
+    used = ACT.kept_samples(samples, kept)
+    questions = expand_trace_io(spark, tables).select("trace_id", "question")
+    topics = ACT.topic_groups(used.select("trace_id").distinct().join(questions, "trace_id", "left"), "question")
+    return ACT.merged_actions(found, samples, kept).join(ACT.query_groups(used, topics), "index_id", "left")
 
 
 def poor_traces(spark: SparkSession, tables: str, metric: str = "groundedness") -> DataFrame:

@@ -1,6 +1,6 @@
 """Actions over findings: every poorly rated trace is returned, and only the shown samples are cut."""
 
-from driftwood.operators.actions import kept_samples, merged_actions
+from driftwood.operators.actions import kept_samples, merged_actions, query_groups
 from driftwood.plans import tracing
 
 
@@ -19,6 +19,15 @@ def test_all_samples_of_kept_findings(spark):
     assert merged_actions(found, samples, []).collect() == []
 
 
+def test_the_topic_with_more_poor_answers_than_its_share_comes_first(spark):
+    sides = {"t1": "bad", "t2": "bad", "t3": "good", "t4": "bad", "t5": "good", "t6": "good"}
+    samples = spark.createDataFrame([("i", t, side, float(k)) for k, (t, side) in enumerate(sides.items())],
+                                    "index_id string, trace_id string, side string, r double")
+    topics = spark.createDataFrame([(t, int(t > "t3"), f"about {t}?") for t in sides], "trace_id string, topic int, question string")
+    groups = query_groups(samples, topics).first().query_groups
+    assert [tuple(g) for g in groups] == [(0, 2, 1, 0.5, "about t1?"), (1, 1, 2, -0.5, "about t4?")]
+
+
 def test_poor_traces_match_the_counts_of_the_actions(spark, sf001):
     counts = {r.index_id: r.n_bad for r in tracing.action_analyzer(spark, sf001).collect()}
     traces = {r.index_id: r["count"] for r in tracing.poor_traces(spark, sf001).groupBy("index_id").count().collect()}
