@@ -16,8 +16,11 @@ from driftwood.llm.tables import numbered, written
 
 #: Two texts at a similarity of 0.8 share none of 42 bands of 6 minima with a chance of three in a million.
 BANDS, ROWS = 42, 6
-#: Candidates below this estimated similarity to their bucket's first text are not related to it.
+#: Candidates whose minima agree less often than this are not related.
 RELATED = 0.5
+#: From this agreement with a text on, whatever is a near copy of the one is related to the other: minima that differ add
+#: up like distances, and near copies agree on more than 0.65 of them.
+SETTLED = 0.85
 #: Texts compared with each other in one task.
 BLOCK = 2000
 
@@ -76,18 +79,67 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measured, "id long, n_shingles long, digest binary, bands array<long>, minima binary")
 
 
-def related(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The links (``a``, ``b``) between texts whose minima agree often enough."""
-    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def agreement(links: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links (``a``, ``b``) with the share of minima (``agree``) that their texts have in common."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-                          for c in (2, 3))
-            yield batch.select([0, 1]).filter(pa.array((one == other).mean(axis=1) >= RELATED))
+            one, other = (minima_of(batch.column(c)) for c in (2, 3))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array((one == other).mean(axis=1))],
+                                             ["a", "b", "agree"])
 
     minima = texts.select(F.col("id"), "minima")
     pairs = (links.join(minima.select(F.col("id").alias("a"), F.col("minima").alias("minima_a")), "a")
              .join(minima.select(F.col("id").alias("b"), F.col("minima").alias("minima_b")), "b"))
-    return pairs.select("a", "b", "minima_a", "minima_b").mapInArrow(agreeing, "a long, b long")
+    return pairs.select("a", "b", "minima_a", "minima_b").mapInArrow(compared, "a long, b long, agree double")
+
+
+def minima_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of minima for each text."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def related(ids: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """For each text the smallest id that it reaches over related texts.
+
+    Every text is compared with all later ones that it does not reach yet, so no pair is left out.
+    """
+    least = ids.copy()
+    for i in range(len(ids) - 1):
+        others = i + 1 + np.flatnonzero(least[i + 1:] != least[i])
+        near = others[(minima[others] == minima[i]).mean(axis=1) >= RELATED]
+        if len(near):
+            joined = np.append(least[near], least[i])
+            least[np.isin(least, joined)] = joined.min()
+    return least
+
+
+def relations(texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join all texts which share a band and are related, directly or over others.
+
+    Each bucket's members are compared with its smallest id first. That settles nearly all of them; where several
+    others remain, these are compared with each other, by blocks that one task holds.
+    """
+    members = texts.select("id", F.explode("bands").alias("bucket"))
+    first = members.groupBy("bucket").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    candidates = members.join(first, "bucket").filter("id > b").select("bucket", F.col("id").alias("a"), "b", "n")
+    compared = written(agreement(candidates.select("a", "b").distinct(), texts), "agreements")
+
+    unsettled = written(candidates.filter("n > 2").join(compared.filter(F.col("agree") < SETTLED), ["a", "b"])
+                    .select("bucket", F.col("a").alias("id")), "unsettled")
+    sizes = unsettled.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        "bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    placed = unsettled.join(sizes, "bucket").select("bucket", "id", block.alias("block"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    placed = placed.select("bucket", "id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def joined(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        return pa.table({"a": ids, "b": related(ids, minima_of(group.column("minima")))})
+
+    others = placed.join(texts.select("id", "minima"), "id").groupBy("bucket", "low", "high").applyInArrow(
+        joined, "a long, b long")
+    return compared.filter(F.col("agree") >= RELATED).select("a", "b").union(others.filter("a != b"))
 
 
 def linked(ids: np.ndarray, texts: list[str], size: int, percent: int) -> np.ndarray:
@@ -118,10 +170,10 @@ def linked(ids: np.ndarray, texts: list[str], size: int, percent: int) -> np.nda
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts that are linked by a Jaccard similarity of ``percent`` or more between their shingle sets.
 
-    Equal word sequences are one text from the start. Texts that share a band of minima with a smaller id form
-    families, once their minima agree well enough; inside a family all full sets are compared, by blocks that one
-    task holds, and only the components of each block are kept. So no link between candidates is lost, however large
-    a family is, and no list of pairs is ever written.
+    Equal word sequences are one text from the start. Texts that share a band of minima form families, once their
+    minima agree well enough; inside a family all full sets are compared, by blocks that one task holds, and only the
+    components of each block are kept. So no link between texts with a common band is lost, however many others share
+    it and however large a family is, and no list of all pairs is ever written.
 
     Returns one row per input row: ``id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``
     (whether that is the row's own). Texts without words are linked with nothing. Rows without an id take no part in
@@ -133,10 +185,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "do
         F.min("id").alias("id"), F.min_by(F.struct("bands", "minima"), "id").alias("sketch"))
         .select("digest", "id", "sketch.*").dropDuplicates(["id"]), "texts")
 
-    members = texts.select("id", F.explode("bands").alias("bucket"))
-    first = members.groupBy("bucket").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    candidates = members.join(first, "bucket").filter("id > b").select(F.col("id").alias("a"), "b").distinct()
-    families = components(related(candidates, texts))
+    families = components(relations(texts))
 
     sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     numbers = numbered(families, "component", ["node"], "number").join(sizes, "component")

@@ -55,6 +55,22 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, block):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_unrelated_texts_with_smaller_ids_hide_no_link(spark, monkeypatch):
+    rng = random.Random(8)
+    stock = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(8)) for _ in range(30)]
+    texts = {i: " ".join(rng.sample(stock, 15)) for i in range(1500)}
+    for i in range(1500, 1600, 2):
+        texts[i] = " ".join(rng.sample(stock, 15))
+        texts[i + 1] = texts[i] + " and more"
+    # Few distinct bands put many unrelated texts into each bucket, as happens in a very large table.
+    keep = N.sketches
+    monkeypatch.setattr(N, "sketches", lambda docs, size: keep(docs, size).selectExpr(
+        "id", "n_shingles", "digest", "transform(slice(bands, 1, 3), b -> pmod(b, 5)) bands", "minima"))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in N.near_copies(docs).collect()}
+    assert all(got[i] == got[i + 1] for i in range(1500, 1600, 2))
+
+
 def test_rows_without_an_id(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (None, "d e f"), (3, "a b c")], "doc_id long, text string")
     got = [(r.doc_id, r.component_id, r.kept) for r in N.near_copies(docs, 2).collect()]
