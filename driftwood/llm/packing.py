@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,25 @@ PIECES = "id long, piece int, start long, length long, ids_crc32 long"
 
 
 def encoding(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-pair encoding of a file that has a base64 token and its rank on each line."""
+    """The byte-pair encoding of a file that has a base64 token and its rank on each line.
+
+    The added tokens, such as the end of a text, are those of the JSON file of the same name beside it.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each text's token ids and a separator, cut into pieces of ``capacity`` where they are longer.
 
-    Only the first piece of a cut document may be shorter. A NULL text counts as empty: one separator.
+    Only the first piece of a cut document may be shorter. A NULL text counts as empty: one separator. An added token
+    that is written out in a text is that one token.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks_file).encode_ordinary
+        encode = partial(encoding(ranks_file).encode, allowed_special="all")
         for batch in batches:
             rows = []
             for doc, words in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -11,11 +11,11 @@ from driftwood.llm.packing import default_ranks, fit, pack
 
 
 def test_pieces_hold_the_ids_of_every_text(spark):
-    texts = {1: None, 2: "", 3: "one two  three\n\n é 漢字 <|endoftext|> 12", 4: "word " * 90, 5: "a" * 300, 6: "tie", 7: "tie"}
+    texts = {1: None, 2: "", 3: "one two  three\n\n é 漢字 <|endoftext|> 12", 4: "word " * 90, 5: "a" * 300, 6: "tie", 7: "tie",
+             8: "one <|endoftext|> two", 9: "<|endoftext|><|endoftext|>\n", 10: "lone \u2028 <|endoftext|"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "9 length", "'x' id")
     rows = pack(docs, default_ranks(), tokens=32).toPandas()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     for doc, text in texts.items():
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         mine = rows[rows.doc_id == doc].sort_values("piece")
