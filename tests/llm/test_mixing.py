@@ -2,7 +2,7 @@
 
 import pytest
 
-from driftwood.llm.mixing import interleave, period, timetable
+from driftwood.llm.mixing import interleave, period, shares, tempered, timetable
 
 
 @pytest.mark.parametrize("slots", [{"a": 1}, {"a": 3, "b": 2, "c": 1}, {"a": 97, "b": 2, "c": 1}, dict.fromkeys("abcdefg", 7)])
@@ -21,6 +21,22 @@ def test_each_block_has_one_slot():
     assert sorted(taken) == list(range(1047))
 
 
+@pytest.mark.parametrize("sizes", [[333_333] + [35_087] * 19, [3_000_000] + [300_000] * 19, [10_000_000, 9_000_000, 3]])
+def test_exact_weights_hold_over_many_thousand_blocks(sizes):
+    weights = tempered(dict(enumerate(sizes)))
+    total, blocks = sum(weights.values()), {source: -(-n // 16) for source, n in enumerate(sizes)}
+    order = {}
+    for source, start, end, first, length, at in timetable(blocks, shares(weights)):
+        order |= {first + k // len(at) * length + at[k % len(at)]: source for k in range(end - start)}
+    assert sorted(order) == list(range(sum(blocks.values())))
+    done = dict.fromkeys(weights, 0)
+    for now in range(1, len(order) + 1):
+        done[order[now - 1]] += 1
+        assert all(abs(n - now * weights[source] / total) < 1 + 1e-6 for source, n in done.items())
+        if done[order[now - 1]] == blocks[order[now - 1]]:
+            break
+
+
 def test_documents_follow_the_weights_until_a_source_ends(spark):
     docs = spark.createDataFrame(
         [(i, "large" if i % 5 else None if i % 10 else "small") for i in range(600)] + [(None, "large"), (7, "large")],
