@@ -14,6 +14,9 @@ from driftwood.llm.queries import TOXIC
 from driftwood.llm.tables import written
 from driftwood.sources.files import read_named
 
+#: Blocks of the mixture that are packed together: about a thousand documents, enough to fill sequences well.
+STRETCH = 64
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score below the limit, judged by the folder's labelled documents."""
@@ -36,16 +39,25 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return docs.join(nearcopies.near_copies(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
-def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents in the order of one mixture, weighted by the square root of each source's size."""
+def _places(docs: DataFrame) -> DataFrame:
+    """The documents with their ``_slot`` and ``_place`` in one mixture, weighted by the square root of each source's size."""
     places = mixing.interleave(docs).select(
-        F.col("doc_id").alias("_id"), F.struct("slot", "place").alias("_place")).dropDuplicates(["_id"])
-    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).orderBy("_place").select(docs.columns)
+        F.col("doc_id").alias("_id"), F.col("slot").alias("_slot"), F.col("place").alias("_place")).dropDuplicates(["_id"])
+    return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")))
+
+
+def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """All documents in the order of the mixture."""
+    return _places(docs).orderBy("_slot", "_place").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Every document's token pieces with their places in training sequences of at most 2,048 tokens."""
-    return packing.pack(docs, packing.default_ranks())
+    """Every document's token pieces with their places in training sequences of at most 2,048 tokens.
+
+    Sequences follow the mixture: each stretch of it is packed by itself, so all of them have the sources' target shares.
+    """
+    return packing.pack(_places(docs).withColumn("_stretch", F.floor(F.col("_slot") / STRETCH)), packing.default_ranks(),
+                        stretch="_stretch")
 
 
 STAGES = [

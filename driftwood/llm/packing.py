@@ -8,6 +8,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from driftwood.llm.tables import numbered, written
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
-PIECES = "id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "id long, stretch long, piece int, start long, length long, ids_crc32 long"
 
 
 def encoding(ranks_file: str) -> tiktoken.Encoding:
@@ -35,7 +36,8 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, id: str = "doc_id", text: str = "text",
+                 stretch: str | None = None) -> DataFrame:
     """Each text's token ids and a separator, cut into pieces of ``capacity`` where they are longer.
 
     Only the first piece of a cut document may be shorter. A NULL text counts as empty: one separator. An added token
@@ -45,18 +47,20 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, id: str = "doc
         encode = partial(encoding(ranks_file).encode, allowed_special="all")
         for batch in batches:
             rows = []
-            for doc, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc, part, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 ids = np.array(encode(words.as_py() or "") + [SEPARATOR], "<u4")
                 first = (len(ids) - 1) % capacity + 1
                 edges = [0, *range(first, len(ids) + 1, capacity)]
-                rows += [(doc, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in
+                rows += [(doc, part, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in
                          enumerate(zip(edges, edges[1:]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5,
-                                                [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
-                ["id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6,
+                                                [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()])],
+                ["id", "stretch", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(cut, PIECES)
+    part = F.col(stretch) if stretch else F.lit(0)
+    return docs.select(F.col(id).cast("long").alias("id"), part.cast("long").alias("stretch"),
+                       F.col(text).alias("text")).mapInArrow(cut, PIECES)
 
 
 def fit(counts: dict[int, int], tokens: int, documents: int, attention: int,
@@ -100,23 +104,36 @@ def fit(counts: dict[int, int], tokens: int, documents: int, attention: int,
 
 def pack(docs: DataFrame, ranks_file: str, tokens: int = 2048, documents: int | None = None,
          attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0), id: str = "doc_id",
-         text: str = "text") -> DataFrame:
+         text: str = "text", stretch: str | None = None) -> DataFrame:
     """Pack documents into as few sequences as best fit finds, none over any capacity.
 
     ``documents`` bounds the pieces of a sequence and ``attention`` the sum of their squared lengths; without them
-    only the tokens bind. Only the count of pieces per length (at most ``tokens`` numbers) reaches the driver.
+    only the tokens bind. ``stretch`` names a column of whole numbers that sets the order of the sequences: documents of
+    one stretch are packed together, after those of all smaller ones. Only one number per stretch reaches the driver.
     Returns per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
     """
-    pieces = written(token_pieces(docs, ranks_file, tokens, id, text), "pieces")
-    counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    plan = fit(counts, tokens, documents or tokens, attention or tokens * tokens, weights)
-    runs = docs.sparkSession.createDataFrame(
-        plan, "run_length long, from_number long, to_number long, first_sequence long, offset long")
-    placed = numbered(pieces, "length", ["id", "piece", "ids_crc32"], "number").join(
-        F.broadcast(runs), (F.col("length") == F.col("run_length")) & (F.col("number") >= F.col("from_number"))
-        & (F.col("number") < F.col("to_number")))
+    pieces = written(token_pieces(docs, ranks_file, tokens, id, text, stretch).withColumn(
+        "run", F.col("stretch") * (tokens + 1) + F.col("length")), "pieces")
+
+    def planned(counts: pa.Table) -> pa.Table:
+        part = counts.column("stretch")[0].as_py()
+        plan = fit(dict(zip(counts.column("length").to_pylist(), counts.column("n").to_pylist())), tokens,
+                   documents or tokens, attention or tokens * tokens, weights)
+        rows = [(part, part * (tokens + 1) + length, *places) for length, *places in plan]
+        return pa.table(list(map(pa.array, zip(*rows))), ["of", "of_run", "from_number", "to_number", "first_sequence", "offset"])
+
+    runs = written(pieces.groupBy("stretch", "length").agg(F.count(F.lit(1)).alias("n")).groupBy("stretch").applyInArrow(
+        planned, "of long, of_run long, from_number long, to_number long, first_sequence long, offset long"), "runs")
+    sizes = sorted((r.of, r.n) for r in runs.groupBy("of").agg(
+        F.max(F.col("first_sequence") + F.col("to_number") - F.col("from_number")).alias("n")).collect())
+    starts = docs.sparkSession.createDataFrame(
+        [(part, start) for (part, _), start in zip(sizes, accumulate((n for _, n in sizes), initial=0))],
+        "stretch long, before long")
+    placed = numbered(pieces, "run", ["id", "piece", "ids_crc32"], "number").join(
+        runs, (F.col("run") == F.col("of_run")) & (F.col("number") >= F.col("from_number"))
+        & (F.col("number") < F.col("to_number"))).join(F.broadcast(starts), "stretch")
     return placed.select(F.col("id").alias(id), "piece", "start", "length", "ids_crc32",
-                         (F.col("first_sequence") + F.col("number") - F.col("from_number")).alias("sequence_id"),
+                         (F.col("before") + F.col("first_sequence") + F.col("number") - F.col("from_number")).alias("sequence_id"),
                          "offset")
 
 

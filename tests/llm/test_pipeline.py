@@ -32,3 +32,14 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert left["near copies"] == left["source mixture"] == sorted(expect, key=str)
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id for r in pieces), key=str) == sorted(expect, key=str)
+
+
+def test_sequences_follow_the_mixture(spark):
+    rows = [(i, prose(i, 30), "large") for i in range(5000)] + [(i, prose(i, 10), "small") for i in range(5000, 6000)]
+    pieces = corpus_pipeline.packed(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").toPandas()
+    order = list(pieces.sort_values(["sequence_id", "offset"]).doc_id)
+    assert sorted(order) == list(range(6000)) and set(pieces.sequence_id) == set(range(pieces.sequence_id.max() + 1))
+    assert (pieces.groupby("sequence_id").length.sum() <= 2048).all()
+    share = 1000 ** 0.5 / (1000 ** 0.5 + 5000 ** 0.5)
+    for end in (1024, 2048, 3072):
+        assert abs(sum(i >= 5000 for i in order[:end]) - share * end) < 16
