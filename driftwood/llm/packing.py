@@ -103,13 +103,16 @@ def fit(counts: dict[int, int], tokens: int, documents: int, attention: int,
 
 
 def pack(docs: DataFrame, ranks_file: str, tokens: int = 2048, documents: int | None = None,
-         attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0), id: str = "doc_id",
+         attention: int | None = None, weights: tuple[float, float, float] = (1.0, 1.0, 1.0), id: str = "doc_id",
          text: str = "text", stretch: str | None = None) -> DataFrame:
     """Pack documents into as few sequences as best fit finds, none over any capacity.
 
     ``documents`` bounds the pieces of a sequence and ``attention`` the sum of their squared lengths; without them
-    only the tokens bind. ``stretch`` names a column of whole numbers that sets the order of the sequences: documents of
-    one stretch are packed together, after those of all smaller ones. Only one number per stretch reaches the driver.
+    only the tokens bind. ``weights`` says how much what is left of the tokens, the documents and the attention cost
+    counts in the choice of a sequence. ``stretch`` names a column of whole numbers that sets the order of the
+    sequences: documents of one stretch are packed together, after those of all smaller ones. Only one number per
+    stretch reaches the driver.
+
     Returns per piece: ``id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
     """
     pieces = written(token_pieces(docs, ranks_file, tokens, id, text, stretch).withColumn(

@@ -28,6 +28,14 @@ def test_pieces_hold_the_ids_of_every_text(spark):
         assert list(sequence.offset) == [0, *np.cumsum(sequence.length)[:-1]]
 
 
+def test_documents_and_attention_count_in_the_choice_of_a_sequence(spark):
+    lengths = {1: 23, 2: 12, 3: 12, 4: 8}
+    docs = spark.createDataFrame([(i, "the" + " the" * (n - 2)) for i, n in lengths.items()], "doc_id long, text string")
+    rows = {r.doc_id: r for r in pack(docs, default_ranks(), tokens=32).collect()}
+    assert {i: r.length for i, r in rows.items()} == lengths
+    assert rows[4].sequence_id == rows[1].sequence_id != rows[2].sequence_id == rows[3].sequence_id
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string"), default_ranks()).collect() == []
 
