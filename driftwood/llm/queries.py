@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import copies, forest, language, licences, mixing, nearcopies, packing, personal, repeats, toxicity
+from driftwood.llm import (contamination, copies, forest, language, licences, mixing, nearcopies, packing, personal, repeats,
+                           toxicity)
 from driftwood.sources.files import read_named
 
 #: From this score on a document counts as toxic.
@@ -91,3 +92,12 @@ def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier."""
     return repeats.remove_repeats(read_named(spark, tables, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands in benchmark items, ten words or more in a row, and in how many of them."""
+    found = contamination.contaminated(read_named(spark, tables, "documents"), read_named(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near"))
