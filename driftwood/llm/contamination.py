@@ -90,9 +90,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: st
     listed = places.groupBy("row").agg(F.collect_list(F.struct(
         "phrase", (F.col("shift") - since).alias("lead"), since.alias("since"),
         (F.col("shift") + F.col("length") + slack - since).alias("span"))).alias("places"))
-    there = texts.join(listed, "row").select("row", F.inline(F.transform("places", lambda p: F.struct(
-        p.phrase.alias("phrase"), p.lead.alias("lead"), p.since.alias("since"),
-        F.slice("words", p.since + 1, p.span).alias("there")))))
+    # Texts move as strings, which take less room than arrays of words.
+    moved = texts.select("row", F.array_join("words", " ").alias("text")).join(listed, "row")
+    there = moved.select("row", F.split("text", " ").alias("words"), "places").select("row", "words", F.inline("places")).select(
+        "row", "phrase", "lead", "since", F.slice("words", F.col("since") + 1, F.col("span")).alias("there"))
     equal = F.transform("words", lambda w, i: F.get("there", F.col("lead") + i).eqNullSafe(w))
     wide = F.least(F.size("words"), F.lit(window))
     starts = F.filter(F.sequence(F.lit(0), F.size("words") - wide),
