@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable
 from functools import reduce
@@ -52,6 +53,44 @@ def chunk_tokens(text: Column, size: int = 768, overlap: int = 0) -> Column:
         F.array().cast("array<struct<chunk_index:int,tokens:array<string>>>"))
 
 
+#: Kinds of places where a chunk may end, best first.
+BOUNDARIES = ("paragraph", "line", "sentence", "word")
+
+
+def _cut(text: str, size: int) -> list[tuple[int, str, int, str]]:
+    """One text as (chunk_index, content, n_tokens, boundary)."""
+    tokens = [(m.start(), m.end()) for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+    # What follows each token, as one digit: the place of its kind in BOUNDARIES.
+    newlines = [text.count("\n", end, start) for (_, end), (start, _) in zip(tokens, tokens[1:])]
+    after = "".join("0" if n > 1 else "1" if n else "2" if text[end - 1] in ".!?" else "3" for n, (_, end) in zip(newlines, tokens))
+    chunks, at = [], 0
+    while at < len(tokens):
+        last, boundary = len(tokens) - 1, "end"
+        if len(tokens) - at > size:
+            last, boundary = next((i, kind) for digit, kind in enumerate(BOUNDARIES)
+                                  if (i := after.rfind(str(digit), at, at + size)) >= 0)
+        chunks.append((len(chunks), text[tokens[at][0]:tokens[last][1]], last + 1 - at, boundary))
+        at = last + 1
+    return chunks
+
+
+def boundary_chunks(texts: DataFrame, id_col: str, text: str = "text", size: int = 768) -> DataFrame:
+    """Chunks of at most ``size`` tokens that end at the last paragraph, else line, else sentence, else word in reach.
+
+    Tokens are runs between ASCII white space. Returns one row per chunk: ``id_col``, ``chunk_index``, ``content`` (the
+    text from the first to the last token, unchanged), ``n_tokens`` and ``boundary`` (``end`` for the last chunk). NULL
+    texts and texts without tokens have none.
+    """
+    if size < 1:
+        raise ValueError("a chunk holds at least one token")
+
+    @pandas_udf("array<struct<chunk_index: int, content: string, n_tokens: int, boundary: string>>")
+    def cut(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: _cut(value or "", size))
+
+    return texts.select(id_col, F.inline(cut(F.col(text))))
+
+
 def _titled_chunks(texts: DataFrame, id_col: str, size: int, overlap: int) -> DataFrame:
     """Chunks of ``(id_col, url, title, _text)`` rows with ``Title: <title>`` prepended, ids ``<id>_<i>`` and hashes."""
     c = texts.select(id_col, "url", "title", F.explode(chunk_tokens(F.col("_text"), size, overlap)).alias("_c"))
