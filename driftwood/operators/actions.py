@@ -63,43 +63,41 @@ def finding_samples(found: DataFrame, pairs: DataFrame, trace_index: DataFrame)
         "index_id", "detector", "confidence", "trace_id", "side", "r")
 
 
-def dedupe(found: DataFrame, samples: DataFrame) -> list[tuple[str, str]]:
-    """Findings kept, strongest first: one is dropped when its bad traces overlap a kept one's by Jaccard > 0.5.
+def dedupe(found: DataFrame, samples: DataFrame) -> DataFrame:
+    """``(index_id, detector)`` of the findings kept: one goes when its bad traces overlap a stronger kept one's by Jaccard > 0.5.
 
-    The overlaps come from a self-join of the bad samples on trace id; only the small table of finding pairs and
-    finding sizes reaches the driver for the greedy pass.
+    Stronger means more confident; ties go by index and detector. In each round the findings without an undecided
+    stronger rival are kept, and those they overlap go, which gives what taking them one by one would.
     """
-    bad = samples.filter(F.col("side") == "bad").select(F.concat_ws("|", "index_id", "detector").alias("f"),
-                                                        "trace_id")
-    sizes = {r["f"]: r["n"] for r in bad.groupBy("f").agg(F.count(F.lit(1)).alias("n")).collect()}
-    inter = (bad.alias("a").join(bad.alias("b"), "trace_id").filter(F.col("a.f") < F.col("b.f"))
-             .groupBy(F.col("a.f").alias("x"), F.col("b.f").alias("y")).agg(F.count(F.lit(1)).alias("n")).collect())
-    overlap = {}
-    for r in inter:
-        j = r["n"] / (sizes[r["x"]] + sizes[r["y"]] - r["n"])
-        overlap[(r["x"], r["y"])] = overlap[(r["y"], r["x"])] = j
-    order = sorted(((r["confidence"], r["index_id"], r["detector"]) for r in found.collect()),
-                   key=lambda t: (-t[0], t[1], t[2]))
-    kept: list[str] = []
-    for _, idx, det in order:
-        key = f"{idx}|{det}"
-        if all(overlap.get((key, k), 0.0) <= MAX_OVERLAP for k in kept):
-            kept.append(key)
-    return [tuple(k.split("|", 1)) for k in kept]
-
-
-def kept_samples(samples: DataFrame, kept: list[tuple[str, str]]) -> DataFrame:
+    key = F.struct((-F.col("confidence")).alias("order"), "index_id", "detector")
+    bad = samples.filter(F.col("side") == "bad").select(key.alias("f"), "trace_id").distinct()
+    sizes = bad.groupBy("f").agg(F.count(F.lit(1)).alias("n"))
+    shared = (bad.alias("a").join(bad.alias("b"), "trace_id").filter("a.f < b.f")
+              .groupBy(F.col("a.f").alias("strong"), F.col("b.f").alias("weak")).agg(F.count(F.lit(1)).alias("both")))
+    sized = shared.join(sizes.toDF("strong", "n_strong"), "strong").join(sizes.toDF("weak", "n_weak"), "weak")
+    rivals = cut_lineage(sized.filter(F.col("both") > MAX_OVERLAP * (F.col("n_strong") + F.col("n_weak") - F.col("both")))
+                         .select("strong", "weak"))
+    undecided = cut_lineage(found.select(key.alias("f")).distinct())
+    kept = undecided.limit(0)
+    while undecided.limit(1).count():
+        free = cut_lineage(undecided.join(rivals, F.col("f") == F.col("weak"), "left_anti"))
+        gone = rivals.join(free, F.col("strong") == F.col("f")).select(F.col("weak").alias("f"))
+        kept = kept.union(free)
+        undecided = cut_lineage(undecided.join(free.union(gone), "f", "left_anti"))
+        rivals = cut_lineage(rivals.join(undecided.toDF("strong"), "strong", "left_semi")
+                             .join(undecided.toDF("weak"), "weak", "left_semi").select("strong", "weak"))
+    return kept.select("f.index_id", "f.detector")
+
+
+def kept_samples(samples: DataFrame, kept: DataFrame) -> DataFrame:
     """Every sample of the kept findings, once per index and trace: ``(index_id, trace_id, side, r)``."""
-    keep = samples.sparkSession.createDataFrame(kept, "index_id string, detector string")
-    return samples.join(keep, ["index_id", "detector"], "left_semi").select("index_id", "trace_id", "side", "r").distinct()
+    return samples.join(kept, ["index_id", "detector"], "left_semi").select("index_id", "trace_id", "side", "r").distinct()
 
 
-def merged_actions(found: DataFrame, samples: DataFrame, kept: list[tuple[str, str]], shown: int = 20) -> DataFrame:
+def merged_actions(found: DataFrame, samples: DataFrame, kept: DataFrame, shown: int = 20) -> DataFrame:
     """One action per index over its kept findings: detectors, top confidence, the number of samples of each side and
     the ``shown`` clearest of them; ``kept_samples`` has them all."""
-    spark = found.sparkSession
-    keep = spark.createDataFrame(kept, "index_id string, detector string")
-    f = found.join(keep, ["index_id", "detector"], "left_semi")
+    f = found.join(kept, ["index_id", "detector"], "left_semi")
     s = kept_samples(samples, kept)
     w = Window.partitionBy("index_id", "side").orderBy(
         F.when(F.col("side") == "good", -F.col("r")).otherwise(F.col("r")).asc_nulls_last(), "trace_id")

@@ -142,6 +142,20 @@ def retrieval_score_gap_test(spark: SparkSession, tables: str) -> DataFrame:
     return R.rank_sum_test(pairs, trace_indexes(spark, tables))
 
 
+def retrieval_gap_tests(spark: SparkSession, tables: str, metrics: list[str] | None = None) -> DataFrame:
+    """Per index and quality metric, four tests of whether poorly rated answers had worse retrieval."""
+    return R.gap_tests(judge_ratings(spark, tables), trace_indexes(spark, tables), metrics or R.QUALITY_METRICS).select(
+        "index_id", "metric", "n_good", "n_bad", "bad_mean", "student_p", "welch_p", "mann_whitney_p", "fisher_p", "flagged")
+
+
+def retrieval_gap_tests_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Write all tests, and the flagged indexes as findings with their confidence."""
+    write_table(retrieval_gap_tests(spark, tables), f"{out}/tests")
+    flagged = spark.read.parquet(f"{out}/tests").filter("flagged")
+    write_table(flagged.select("index_id", "metric", F.lit("metrics_violation").alias("detector"),
+                               (1 - F.col("mann_whitney_p")).alias("confidence")), f"{out}/findings")
+
+
 def token_statistics_signal(spark: SparkSession, tables: str) -> DataFrame:
     """Call counts, status shares, token sums and means, and truncation waste per node, by model and overall."""
     return U.token_statistics(read_named(spark, tables, "llm_calls"))
