@@ -58,9 +58,14 @@ def test_trace_stream_equals_batch(spark, data_dir, scratch):
     for f in files[1:]:
         os.link(f, os.path.join(arrive, os.path.basename(f)))
     traces.run_assembly(spark, arrive, out, ckpt)
-    got = traces.drain(spark, out)
+    got = traces.drain(spark, out, ckpt)
     want = tracing.trace_preprocess(spark, folder)
     assert rows(got, want.columns) == rows(want, want.columns)
+    # Complete traces were written by the stream, and their spans are no longer held.
+    state = spark.read.format("statestore").option("stateVarName", "spans").load(ckpt)
+    held = {r.trace_id for r in state.select("list_element.trace_id").collect()}
+    written = {r.trace_id for r in spark.read.parquet(f"{out}/traces").collect()}
+    assert written and held and not written & held
 
 
 def test_window_drift_runs(spark, data_dir):
