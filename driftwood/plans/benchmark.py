@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,18 @@ from driftwood.operators import textmetrics as TM
 from driftwood.operators.joins import align_by_position
 from driftwood.sources.files import read_named, write_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_SYSTEM = "Answer with the letter of the correct choice."
+# Prompt pattern, output pattern and number of examples of each dataset.
+ASKED, ANSWER = "Question: {{question}}", "\nAnswer:"
+PATTERNS = {
+    "arith_word": (ASKED + ANSWER, " {{answers[0]}}", 1),
+    "mcq_science": (ASKED + "\nA. {{choices[0]}}\nB. {{choices[1]}}\nC. {{choices[2]}}\nD. {{choices[3]}}" + ANSWER, " {{answers[0]}}", 1),
+    "reading_qa": ("{{context}}\n" + ASKED + ANSWER, " {{answers[0]}}", 1),
+    "news_summary": ("{{context}}\nSummary:", " {{answers[0]}}", 1),
+    "code_fn": ("{{question}}", " {{answers[0]}}", 0),
+}
 # Class index of each answer letter.
 ANSWER_INDEX = {"A": 0, "B": 1, "C": 2, "D": 3}
 # Datasets whose answers are short texts scored by exact match and token F1.
@@ -71,6 +84,47 @@ def chat_prompt_crafting(spark: SparkSession, tables: str, dataset: str = "mcq_s
     return DS.chat_shot_prompts(inputs, shots, "item_id", "text", "answer_key", system, prefix, labels)
 
 
+def benchmark_prompts(spark: SparkSession, tables: str, patterns: dict[str, tuple[str, str, int]] | None = None, seed: int = 0,
+                      prefix: str = "", labels: dict[str, str] | None = None) -> DataFrame:
+    """Completion prompts for the test items of every dataset, each from its own patterns, with examples from its dev items.
+
+    ``patterns`` gives prompt pattern, output pattern and number of shots per dataset. A dataset whose dev items are fewer
+    than its shots is refused: it has no rows, and a warning names it.
+    """
+    table = items(spark, tables)
+    found = None
+    for dataset, (prompt, output, n_shots) in (patterns or PATTERNS).items():
+        rows = table.filter(F.col("dataset") == dataset)
+        try:
+            prompts = DS.patterned_prompts(rows.filter(F.col("split") == "test"), rows.filter(F.col("split") == "dev"), "item_id",
+                                           prompt, output, n_shots, seed, prefix, labels)
+        except DS.SmallPool as refused:
+            log.warning("no prompts for %s: %s", dataset, refused)
+            continue
+        prompts = prompts.withColumn("dataset", F.lit(dataset))
+        found = prompts if found is None else found.union(prompts)
+    columns = "item_id bigint, dataset string, prompt string, completion string, prompt_length int, shot_ids array<bigint>"
+    return spark.createDataFrame([], columns) if found is None else found.select(
+        "item_id", "dataset", "prompt", "completion", "prompt_length", "shot_ids")
+
+
+def benchmark_prompts_job(spark: SparkSession, tables: str, out: str, **kw) -> None:
+    """Write the prompts in one folder per dataset, and the datasets that were refused."""
+    prompts = benchmark_prompts(spark, tables, **kw)
+    prompts.write.mode("overwrite").partitionBy("dataset").json(f"{out}/prompts")
+    refused = items(spark, tables).select("dataset").distinct().join(prompts.select("dataset").distinct(), "dataset", "left_anti")
+    write_table(refused, f"{out}/refused", "jsonl")
+
+
+def dialogue_questions(spark: SparkSession, tables: str) -> DataFrame:
+    """The last answerable question of every conversation, with its answer, context and the questions before it."""
+    return DS.last_questions(read_named(spark, tables, "conversations"))
+
+
+def dialogue_questions_job(spark: SparkSession, tables: str, out: str) -> None:
+    write_table(dialogue_questions(spark, tables), out, "jsonl")
+
+
 def chat_prompt_crafting_job(spark: SparkSession, tables: str, out: str, **kw) -> None:
     """Write the chats as JSON records."""
     write_table(chat_prompt_crafting(spark, tables, **kw), out, "jsonl")

@@ -20,8 +20,11 @@ from driftwood.operators import joins as J
 from driftwood.operators import quality as Q
 from driftwood.operators import sliced as SL
 from driftwood.operators.features import classify_features, drop_null_rows
+from driftwood.operators.intake import intake
+from driftwood.session import cut_lineage
 from driftwood.sources import envelopes as E
 from driftwood.sources.files import read_named, write_table
+from driftwood.sources.spans import distinct_spans, has_times
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +63,32 @@ def collect_prediction_logs_job(spark: SparkSession, tables: str, out: str, star
     write_table(collect_prediction_logs(spark, tables, start, end), out)
 
 
+def log_intake_check(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+    """How many collected log rows and spans survive cleaning, per table and day.
+
+    An envelope survives when its data, or the payload file it names, is a JSON array; a span when its times parse. With
+    ``strict`` a table or day that loses more than a third of its rows is an error.
+    """
+    files = read_named(spark, tables, "payload_files").select("path", "content")
+    parts = []
+    for name in ("input_logs", "output_logs"):
+        envelopes = E.distinct_envelopes(read_named(spark, tables, name)).select("folder", "data", "dataref")
+        resolved = envelopes.join(files, F.col("data").isNull() & (F.col("dataref") == F.col("path")), "left")
+        parts.append(intake(resolved, name, F.json_array_length(F.coalesce("data", "content")).isNotNull()))
+    spans = distinct_spans(read_named(spark, tables, "trace_spans"))
+    report = parts[0].union(parts[1]).union(intake(spans, "trace_spans", has_times(spans)))
+    if strict:
+        report = cut_lineage(report)
+        failed = report.filter("status = 'fail' and day = 'all'").collect() or report.filter("status = 'fail'").limit(5).collect()
+        if failed:
+            raise ValueError("cleaning drops too many rows: " + ", ".join(f"{r.table_name} {r.day} {r.drop_rate:.0%}" for r in failed))
+    return report
+
+
+def log_intake_check_job(spark: SparkSession, tables: str, out: str, strict: bool = False) -> None:
+    write_table(log_intake_check(spark, tables, strict), out)
+
+
 def baseline(spark: SparkSession, tables: str) -> DataFrame:
     return read_named(spark, tables, "baseline_rows")
 

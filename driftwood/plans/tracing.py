@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import actions as ACT
 from driftwood.operators import ratings as R
 from driftwood.operators import traces as TR
 from driftwood.operators import usage as U
+from driftwood.operators.intake import check_dropped
 from driftwood.session import cut_lineage
 from driftwood.sources import spans as SP
 from driftwood.sources.files import read_named, write_table
 
-log = logging.getLogger(__name__)
-
-
 def raw_spans(spark: SparkSession, tables: str) -> DataFrame:
     return read_named(spark, tables, "trace_spans")
 
@@ -28,13 +24,10 @@ def normalize_spans(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def normalize_spans_job(spark: SparkSession, tables: str, out: str) -> float:
-    """Write the span table and report the share of dropped rows."""
-    raw = raw_spans(spark, tables)
-    spans = SP.normalize_spans(raw)
-    write_table(spans, out)
-    share = SP.drop_share(raw, spark.read.parquet(out))
-    log.info("cleaning dropped %.2f%% of spans", 100 * share)
-    return share
+    """Write the span table and return the share of dropped rows, counted while writing; more than a third is an error."""
+    counts = Observation()
+    write_table(SP.normalize_spans(raw_spans(spark, tables), counts), out)
+    return check_dropped(**counts.get, what="spans")
 
 
 def trace_preprocess(spark: SparkSession, tables: str, start=None, end=None) -> DataFrame:

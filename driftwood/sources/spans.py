@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftwood.functions.json import json_member
@@ -38,9 +38,20 @@ def distinct_spans(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["context"])
 
 
-def normalize_spans(raw: DataFrame) -> DataFrame:
-    """Typed spans: repeats once, both times parsed (rows where either fails are dropped), ids promoted."""
-    return normalize_spans_stream(distinct_spans(raw))
+def has_times(raw: DataFrame) -> Column:
+    """Whether both logged times of a raw span parse; spans without are dropped."""
+    return parse_span_time(raw["start_time"]).isNotNull() & parse_span_time(raw["end_time"]).isNotNull()
+
+
+def normalize_spans(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """Typed spans: repeats once, both times parsed (rows where either fails are dropped), ids promoted.
+
+    ``counts`` observes ``rows_in`` and ``rows_kept`` while the result is written, without another scan.
+    """
+    once = distinct_spans(raw)
+    if counts is not None:
+        once = once.observe(counts, F.count(F.lit(1)).alias("rows_in"), F.count_if(has_times(once)).alias("rows_kept"))
+    return normalize_spans_stream(once)
 
 
 def normalize_spans_stream(raw: DataFrame) -> DataFrame:
@@ -52,10 +63,3 @@ def normalize_spans_stream(raw: DataFrame) -> DataFrame:
         parse_span_time(F.col("end_time")).alias("end_time"),
         "span_type", "framework", F.col("status_code").alias("status"), "attributes", "events")
     return s.filter(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
-
-
-def drop_share(raw: DataFrame, kept: DataFrame) -> float:
-    """Share of distinct raw spans lost by cleaning."""
-    before = distinct_spans(raw).count()
-    after = kept.count()
-    return 0.0 if before == 0 else (before - after) / before
