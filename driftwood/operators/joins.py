@@ -101,8 +101,7 @@ def nest_annotations(images: DataFrame, annotations: DataFrame, categories: Data
     caption, keypoints)`` in pixels; ``categories``: ``(category_id, name)``. Images without annotations keep an
     empty list.
     """
-    named = annotations.join(F.broadcast(categories.select("category_id", F.col("name").alias("category"))),
-                             "category_id", "left")
+    named = annotations.join(categories.select("category_id", F.col("name").alias("category")), "category_id", "left")
     sized = named.join(images.select("image_id", "width", "height"), "image_id")
     ann = F.struct(
         "category_id", "category", "caption", "keypoints",
@@ -113,3 +112,25 @@ def nest_annotations(images: DataFrame, annotations: DataFrame, categories: Data
     per_image = sized.groupBy("image_id").agg(F.collect_list(ann).alias("annotations"))
     return images.join(per_image, "image_id", "left").withColumn(
         "annotations", F.coalesce("annotations", F.array().cast(per_image.schema["annotations"].dataType)))
+
+
+VOC_SCHEMA = ("filename string, size struct<width: int, height: int>, "
+              "object array<struct<name: string, bndbox: struct<xmin: double, ymin: double, xmax: double, ymax: double>>>")
+
+
+def xml_annotations(files: DataFrame) -> DataFrame:
+    """One row per image from annotation files in Pascal VOC's XML, boxes scaled to ``[0, 1]`` by the image size.
+
+    ``files``: (``path``, ``content``). Returns ``path``, ``image`` (the file named), ``width``, ``height`` and ``boxes``
+    (``label``, ``x1``, ``y1``, ``x2``, ``y2``). An image without objects has no boxes; a file that is no such XML, or
+    lacks the size, is an error when rows are read.
+    """
+    parsed = files.select("path", F.from_xml("content", VOC_SCHEMA, {"mode": "FAILFAST"}).alias("a"))
+    width, height = F.col("a.size.width"), F.col("a.size.height")
+    sized = F.when((width > 0) & (height > 0), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("no image size in "), F.col("path"))).cast("boolean"))
+    boxes = F.transform(F.coalesce("a.object", F.array().cast(VOC_SCHEMA.rsplit("object ", 1)[1])), lambda o: F.struct(
+        o["name"].alias("label"), (o.bndbox.xmin / width).alias("x1"), (o.bndbox.ymin / height).alias("y1"),
+        (o.bndbox.xmax / width).alias("x2"), (o.bndbox.ymax / height).alias("y2")))
+    return parsed.filter(sized).select("path", F.col("a.filename").alias("image"), width.alias("width"), height.alias("height"),
+                                       boxes.alias("boxes"))

@@ -4,7 +4,7 @@ The flow is window -> de-duplicate -> resolve payload -> flatten:
 
 * ``window_envelopes`` keeps envelopes whose landing folder hour lies in ``[start, end)``. The folder is a
   zero-padded ``YYYY/MM/DD/HH`` string, so the hour range is a string range that Parquet can prune by row-group
-  statistics; for a file layout ``hourly_folder_globs`` lists the folder globs to read instead.
+  statistics; for a file layout ``read_log_window`` reads the window's folders alone.
 * ``resolve_payloads`` parses the inline ``data`` array, or the content of the payload file named by ``dataref``.
   Only envelopes that reference a file take part in the join, so inline envelopes are never shuffled for it.
 * ``flatten_records`` gives one row per payload record, keyed ``<correlationid>_<index>``.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -41,15 +41,22 @@ def _hour_text(value: str | datetime) -> str:
     return value.strftime("%Y/%m/%d/%H")
 
 
-def hourly_folder_globs(root: str, start: str | datetime, end: str | datetime) -> list[str]:
-    """Folder paths ``root/YYYY/MM/DD/HH`` of every hour in ``[start, end)``, for reading a file layout."""
-    s = datetime.fromisoformat(start) if isinstance(start, str) else start
-    e = datetime.fromisoformat(end) if isinstance(end, str) else end
-    out, t = [], s
-    while t < e:
-        out.append(f"{root.rstrip('/')}/{t:%Y/%m/%d/%H}")
-        t += timedelta(hours=1)
-    return out
+def read_log_window(spark: SparkSession, root: str, start: str | datetime, end: str | datetime, format: str = "json",
+                    schema: str | None = None) -> DataFrame:
+    """Log files below ``root/YYYY/MM/DD/HH`` of every hour in ``[start, end)``, with their ``folder``.
+
+    Only folders in the window are listed and read; hours without a folder are skipped, and a window without any is an
+    error.
+    """
+    hours, hour, end = [], datetime.strptime(_hour_text(start), "%Y/%m/%d/%H"), datetime.strptime(_hour_text(end), "%Y/%m/%d/%H")
+    while hour < end:
+        hours.append(f"{hour:%Y/%m/%d/%H}")
+        hour += timedelta(hours=1)
+    if not hours:
+        raise ValueError("the window holds no hour")
+    reader = spark.read.format(format)
+    rows = (reader.schema(schema) if schema else reader).load(f"{root.rstrip('/')}/{{{','.join(hours)}}}")
+    return rows.withColumn("folder", F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}/\d{2}/\d{2}/\d{2})/[^/]*$", 1))
 
 
 def window_envelopes(envelopes: DataFrame, start: str | datetime | None = None,
