@@ -6,9 +6,15 @@ is a grouped aggregate or an equi-join, never a loop over series.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwood.session import cut_lineage
+
 SERIES = ["store_id", "sku"]
 
 
@@ -189,3 +195,60 @@ def seasonal_top_down(clean: DataFrame, first, last, part: list[str], parent: st
     parts = sums.join(parent_forecasts.withColumnRenamed(parent, "_parent"), F.col(parent).eqNullSafe(F.col("_parent")))
     return parent_forecasts.drop("_all"), parts.select(
         parent, *part, "week_start", (F.col("forecast") * F.try_divide("_part", "_all")).alias("forecast"))
+
+
+#: What the pooled model knows: the series up to the origin, and price and promotion of the target week.
+POOLED_FEATURES = ["recent", "longer", "last", "year_ago", "price_change", "promo", "last_promo", "season_sin", "season_cos", "horizon"]
+
+
+def _pooled_rows(clean: DataFrame, first, origins: list[int], horizon: int, keys: list[str]) -> DataFrame:
+    """One row per series, origin and present target week: features relative to the series' ``level`` at the origin."""
+    past = Window.partitionBy(*keys).orderBy("i")
+
+    def mean(column: str, weeks: int) -> Column:
+        return F.avg(column).over(past.rowsBetween(1 - weeks, 0))
+
+    present = clean.filter(F.col("units").isNotNull()).select(
+        *keys, week_index(F.col("week_start"), first).alias("i"), F.col("units").cast("double").alias("units"),
+        F.col("price").cast("double").alias("price"), F.coalesce("on_promo", F.lit(False)).cast("double").alias("promo"))
+    known = present.select(*keys, F.col("i").alias("since"), F.lead("i", 1, 10 ** 6).over(past).alias("until"),
+                           F.greatest(mean("units", 13), F.lit(1.0)).alias("level"), mean("units", 4).alias("recent"),
+                           mean("units", 26).alias("longer"), F.col("units").alias("last"), mean("price", 13).alias("usual_price"),
+                           F.col("promo").alias("last_promo"))
+    steps = F.array(*map(F.lit, origins))
+    at_origin = known.select("*", F.explode(F.filter(steps, lambda o: (o >= F.col("since")) & (o < F.col("until")))).alias("o"))
+    targets = present.select("*", F.explode(F.filter(steps, lambda o: (o < F.col("i")) & (o >= F.col("i") - horizon))).alias("o"))
+    year_ago = present.select(*keys, (F.col("i") + 52).alias("i"), F.col("units").alias("year_ago"))
+    rows = targets.join(at_origin, [*keys, "o"]).join(year_ago, [*keys, "i"], "left")
+    angle, level = 2 * math.pi * F.col("i") / 52.18, F.col("level")
+    return rows.select(
+        *keys, "o", "i", "units", "level", *[(F.col(c) / level).alias(c) for c in ("recent", "longer", "last")],
+        F.coalesce(F.col("year_ago") / level, F.lit(-1.0)).alias("year_ago"),
+        F.coalesce(F.try_divide("price", "usual_price"), F.lit(1.0)).alias("price_change"), "promo", "last_promo",
+        F.sin(angle).alias("season_sin"), F.cos(angle).alias("season_cos"), (F.col("i") - F.col("o")).cast("int").alias("horizon"))
+
+
+def pooled_backtest(clean: DataFrame, first, last, horizon: int = 4, step: int = 4, first_origin: int = 77, rounds: int = 40,
+                    keys: list[str] = SERIES) -> DataFrame:
+    """Backtest of one boosted-tree model over all series, trained once on the weeks up to the first origin.
+
+    The model predicts units relative to the series' recent level, weighted so that errors count in units. It sees nothing
+    of a series after an origin but price and promotion of the target week. Rows are those of ``rolling_backtest``.
+    """
+    origins = list(range(first_origin, (last - first).days // 7 - horizon + 1, step))
+    columns = [*keys, "origin", "week_start", "horizon", "prediction", "actual"]
+    if not origins:
+        return rolling_backtest(clean, first, last, horizon, step, first_origin, keys).select(columns)
+    train = _pooled_rows(clean, first, list(range(8, first_origin)), horizon, keys).filter(F.col("i") <= first_origin)
+    vectors = VectorAssembler(inputCols=POOLED_FEATURES, outputCol="features")
+    ready = cut_lineage(vectors.transform(train).select("features", (F.col("units") / F.col("level")).alias("target"),
+                                                        (F.col("level") ** 2).alias("weight")))
+    asked = vectors.transform(_pooled_rows(clean, first, origins, horizon, keys))
+    if ready.limit(1).count():
+        model = GBTRegressor(labelCol="target", weightCol="weight", predictionCol="ratio", maxIter=rounds, maxDepth=4, seed=0)
+        asked = model.fit(ready).transform(asked)
+    else:
+        asked = asked.withColumn("ratio", F.col("last"))
+    return asked.select(
+        *keys, F.date_add(F.lit(first), F.col("o") * 7).alias("origin"), F.date_add(F.lit(first), F.col("i") * 7).alias("week_start"),
+        "horizon", F.greatest(F.col("ratio") * F.col("level"), F.lit(0.0)).alias("prediction"), F.col("units").alias("actual"))

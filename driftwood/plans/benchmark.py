@@ -11,6 +11,7 @@ from driftwood.functions.text import is_blank, stripped
 from driftwood.operators import datasets as DS
 from driftwood.operators import textmetrics as TM
 from driftwood.operators.joins import align_by_position
+from driftwood.session import cut_lineage
 from driftwood.sources.files import read_named, write_table
 
 log = logging.getLogger(__name__)
@@ -301,6 +302,30 @@ def pass_at_k(spark: SparkSession, tables: str, ks: tuple[int, ...] = (1, 5)) ->
         F.avg("p").alias("pass_at_k"), F.count(F.lit(1)).cast("bigint").alias("n_items"))
 
 
+def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
+    """Models ranked per dataset by its own accuracy measure, and overall by the mean over all datasets.
+
+    Only models with a result in every dataset rank overall. Accuracies within 1e-9 share a rank.
+    """
+    answers = benchmark_answer_eval(spark, tables)
+    exact = F.col("dataset") != "reading_qa"
+    parts = [answers.select("dataset", "model", F.when(exact, "exact_match").otherwise("f1").alias("metric_name"),
+                            F.when(exact, F.col("exact_match")).otherwise(F.col("f1")).alias("accuracy"), "n"),
+             pass_at_k(spark, tables, (1,)).select(F.lit("code_fn"), "model", F.lit("pass@1"), "pass_at_k", "n_items"),
+             rouge_scores(spark, tables).select(F.lit("news_summary"), "model", F.lit("rougeL"), "rougeL", "n")]
+    scored = cut_lineage(parts[0].union(parts[1]).union(parts[2]))
+    datasets = scored.select("dataset").distinct().count()
+    overall = scored.groupBy("model").agg(F.count(F.lit(1)).alias("found"), F.avg("accuracy").alias("accuracy"), F.sum("n").alias("n"))
+    board = scored.union(overall.filter(F.col("found") == datasets).select(F.lit("overall"), "model", F.lit("mean"), "accuracy", "n"))
+    better = F.expr("count(1) OVER (PARTITION BY dataset ORDER BY accuracy DESC "
+                    "RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9 PRECEDING)")
+    return board.withColumn("rank", (1 + better).cast("int"))
+
+
+def model_leaderboard_job(spark: SparkSession, tables: str, out: str) -> None:
+    write_table(model_leaderboard(spark, tables), out, "jsonl")
+
+
 def align_predictions(spark: SparkSession, tables: str, model: str = "gen-large-2") -> DataFrame:
     """One model's first samples paired with benchmark items by position, the shorter side padded."""
     preds = outputs(spark, tables).filter((F.col("model") == model) & (F.col("sample_no") == 0)).select(

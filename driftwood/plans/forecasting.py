@@ -99,6 +99,18 @@ def best_model_forecast_job(spark: SparkSession, tables: str, out: str, horizon:
     write_table(FC.best_model_forecasts(present, errors, first, last, horizon), f"{out}/forecasts")
 
 
+def single_model_forecast(spark: SparkSession, tables: str, horizon: int = 4, step: int = 4, first_origin: int = 77) -> DataFrame:
+    """Backtest of one model for all series that knows price and promotion, from advancing origins."""
+    clean = clean_history(spark, tables)
+    return FC.pooled_backtest(clean, *FC.week_span(clean), horizon, step, first_origin)
+
+
+def single_model_forecast_job(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the backtest and its error measures."""
+    write_table(single_model_forecast(spark, tables), f"{out}/backtest")
+    write_table(EV.regression_metrics(spark.read.parquet(f"{out}/backtest"), "prediction", "actual"), f"{out}/metrics")
+
+
 # Columns that name a part of a region at each level of the hierarchy.
 LEVELS = {"family": ["family"], "store": ["store_id"], "series": FC.SERIES}
 

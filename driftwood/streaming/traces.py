@@ -9,6 +9,7 @@ replay. When the input is exhausted, ``drain`` reads the traces still pending fr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which states with several variables need."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 class SpanHolder(StatefulProcessor):
     """Holds the spans of a trace until ``lateness_ms`` after the latest of them, and then lets them go at once."""
 
@@ -84,13 +96,9 @@ def run_assembly(spark: SparkSession, spans_path: str, out: str, checkpoint: str
     held = watched.groupBy("trace_id").transformWithState(SpanHolder(int(lateness_hours) * 3_600_000), SPAN, "append", "eventtime")
     # The output exists even before the first trace is complete.
     _assembled(spark.createDataFrame([], SPAN)).write.mode("overwrite").parquet(f"{out}/traces/batch=-1")
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
+    with rocksdb_state(spark):
         query = (held.writeStream.foreachBatch(_assembler(out)).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
