@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwood.operators import forecast as FC
-from driftwood.plans import benchmark, forecasting
+from driftwood.plans import analysis, benchmark, forecasting, monitoring
 from driftwood.streaming import performance
 
 
@@ -72,3 +72,24 @@ def test_late_and_corrected_labels_update_reported_days(spark, scratch):
     assert days() == [(first, 2, 2, 1.0), (second, 2, 1, 1.0)]
     labels([("a", None, 7)])
     assert days() == [(first, 2, 1, 1.0), (second, 2, 1, 1.0)]
+
+
+def test_scorecard_holds_each_part_against_its_target(spark, sf001):
+    targets = {("performance", "Precision"): (">", 0.0), ("cohorts", "accuracy"): ("<", 0.5)}
+    card = {(r.section, r.item, r.metric_name): r for r in analysis.model_scorecard(spark, sf001, targets).collect()}
+    cohorts = {r.cohort: r.accuracy for r in monitoring.scorecard_cohorts(spark, sf001).collect()}
+    cohorts |= {f"{r.feature_name}: {r.cohort}": r.accuracy for r in monitoring.cohort_metrics(spark, sf001).collect()}
+    assert {k[1]: r.metric_value for k, r in card.items() if k[0] == "cohorts"} == cohorts
+    for (section, _, metric), r in card.items():
+        if section == "cohorts":
+            assert (r.target, r.met) == ("< 0.5", None if r.metric_value is None else r.metric_value < 0.5)
+        elif metric != "Precision":
+            assert r.target is None and r.met is None
+    assert card["performance", "", "Precision"].met and card["fairness", "country", "selection_rate"].metric_value >= 0
+
+
+def test_scorecard_document(spark, sf001, scratch):
+    analysis.model_scorecard_job(spark, sf001, scratch)
+    document, = spark.read.json(f"{scratch}/document").collect()
+    assert {r.section for r in document.scorecard} == {"performance", "cohorts", "fairness"}
+    assert len(document.importance) == len(document.features) == 7 and {n.role for n in document.error_nodes} == {"best", "worst"}
