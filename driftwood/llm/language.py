@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from driftwood.llm.tables import utf8
 
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and some numbers such as fractions and Roman numerals.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 #: Letters in lower case and bytes of other scripts stay; every other byte becomes a blank.
 FOLDED = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER_LIKE.finditer(text))
+
+
 def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Hashed counts of the byte trigrams of each whole text; trigrams never cross texts."""
     data, starts = utf8(texts)
@@ -102,7 +107,7 @@ def identify(docs: DataFrame, model: Centroids | None, id: str = "doc_id", text:
     as with an unknown language."""
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.nearest(c) if model and words and LETTER.search(words) else ("und", 0.0, False)
+            found = [model.nearest(c) if model and words and has_letter(words) else ("und", 0.0, False)
                      for c, words in zip(trigram_counts(batch.column(1)), (t.as_py() for t in batch.column(1)))]
             frame = pd.DataFrame(found, columns=["language", "score", "accepted"])
             frame.insert(0, "id", batch.column(0).to_pandas(integer_object_nulls=True))

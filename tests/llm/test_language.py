@@ -20,10 +20,10 @@ def test_held_out_texts_and_odd_rows(spark):
     assert len(model.languages) == 6
     held = {(i, lang): sentence(lang, i) for i in range(1000, 1040) for lang in WORDS}
     rows = [(i, text) for i, text in enumerate(held.values())]
-    odd = [(900, None), (901, ""), (902, "12 !?"), (903, "ა ბგდ ევზ თიკ ლმნ"), (904, "The\n" + "house and water " * 20_000), (None, "der und")]
+    odd = [(900, None), (901, ""), (902, "12 !?"), (905, "½ ① Ⅷ"), (903, "ა ბგდ ევზ თიკ ლმნ"), (904, "The\n" + "house and water " * 20_000), (None, "der und")]
     got = {r.doc_id: r for r in identify(spark.createDataFrame(rows + odd, "doc_id long, text string"), model).collect()}
     assert sum(got[i].language == lang for i, (_, lang) in enumerate(held)) == len(held)
-    assert {got[i].language for i in (900, 901, 902)} == {"und"} and got[900].score == 0
+    assert {got[i].language for i in (900, 901, 902, 905)} == {"und"} and got[900].score == 0
     assert got[903].accepted is False
     assert got[904].language == "en" and got[None].language == "de"
     assert all(0 <= r.score <= 1 for r in got.values())
