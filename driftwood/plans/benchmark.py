@@ -142,7 +142,7 @@ def normalize_benchmark(spark: SparkSession, tables: str, seed: int = 0) -> Data
     """Dataset recipes: bracket tags stripped, choices shuffled and lettered, boxed maths answers normalised.
 
     Multiple-choice items get their choices in a seeded order with the answer letter moved along; reading items
-    keep the last question line that has an answer; arithmetic answers lose their ``\\boxed{}`` wrapper and
+    keep the last line of their question (``dialogue_questions`` keeps whole histories); arithmetic answers lose their ``\\boxed{}`` wrapper and
     thousands separators.
     """
     bi = items(spark, tables)
@@ -365,6 +365,8 @@ def distill_conversations(spark: SparkSession, tables: str, teacher_factory=None
                                         .alias("messages"))
     out = chats.mapInPandas(INF.distiller(teacher_factory or INF.echo_teacher), INF.CHAT_SCHEMA)
     if min_ratio > 0:
+        # Written once, so that the teacher is not asked again for the result.
+        out = cut_lineage(out)
         r = out.groupBy("conv_id").agg(F.first("status").alias("s")).agg(
             F.avg((F.col("s") == "success").cast("double")).alias("ok")).first()["ok"] or 0.0
         if r < min_ratio:
