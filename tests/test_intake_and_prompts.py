@@ -66,3 +66,5 @@ def test_items_without_a_value_take_no_part(spark):
     assert [(r.item_id, r.prompt, r.shot_ids) for r in got] == [(1, "r? b\n\nq?", [4]), (4, "q? a\n\nr?", [1])]
     with pytest.raises(SmallPool):
         patterned_prompts(items, items.filter(F.col("item_id") > 1), "item_id", "{{question}}?", "{{answers[0]}}", 2)
+    alone = patterned_prompts(items, items.limit(0), "item_id", "{{question}}?", "{{answers[0]}}", 0).collect()
+    assert {(r.item_id, r.prompt, tuple(r.shot_ids)) for r in alone} == {(1, "q?", ()), (4, "r?", ())}
