@@ -109,12 +109,10 @@ def fit_trees(rows: DataFrame, features: list[str], target: str, rounds: int = 2
 
 def shapley_values(rows: DataFrame, ensemble: TreeEnsemble, features: list[str], key: str) -> DataFrame:
     """Returns ``key``, ``prediction``, ``expected`` (the mean prediction over the training rows) and one value per feature."""
-    model = rows.sparkSession.sparkContext.broadcast(ensemble)
-
     def explained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            predictions, values = model.value.explain(batch[features].to_numpy(float))
-            yield pd.concat([pd.DataFrame({key: batch[key], "prediction": predictions, "expected": model.value.expected}),
+            predictions, values = ensemble.explain(batch[features].to_numpy(float))
+            yield pd.concat([pd.DataFrame({key: batch[key], "prediction": predictions, "expected": ensemble.expected}),
                              pd.DataFrame(values, batch.index, features)], axis=1)
 
     kind = rows.schema[key].dataType.simpleString()
