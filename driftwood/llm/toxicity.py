@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Container, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,138 +13,180 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwood.llm.tables import written
-
 WORD = re.compile(r"\w+")
 
 
-def terms(text: str | None, known: Container[str] | None = None) -> Counter[str]:
-    """How often each term (or each ``known`` one) occurs in the whole text.
+def terms(text: str | None) -> Counter[str]:
+    """How often each term occurs in the whole text: words, and their first four letters with a dash.
 
-    Terms are whole words, and the first four letters of words with a dash, which join inflected forms.
+    The second kind joins inflected forms.
     """
-    words = WORD.findall((text or "").lower())
-    stems = [word[:4] + "-" for word in words]
-    if known is not None:
-        return Counter([word for word in words if word in known] + [stem for stem in stems if stem in known])
-    return Counter(words) + Counter(stems)
+    words = Counter(WORD.findall((text or "").lower()))
+    stems: Counter[str] = Counter()
+    for word, n in words.items():
+        stems[word[:4] + "-"] += n
+    return words | stems
+
+
+def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after another."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 @dataclass
 class BlockMaxIndex:
-    """Postings of unit TF-IDF vectors in blocks of examples, with the largest weight of each term in each block.
+    """Unit TF-IDF vectors of labelled examples as postings by term and block, with the largest weight of each such list.
 
-    Examples are ordered by id. ``search`` visits blocks by falling upper bound and stops once no other block can
-    reach the k-th best cosine found, so its answer is exact.
+    Examples with the same heaviest term stand together, so that blocks differ and bounds exclude many of them. ``search``
+    scores the most promising blocks first, then every other one that can still reach the k-th best cosine, so its answer
+    is exact.
     """
 
-    idf: dict[str, float]
+    numbers: dict[str, int]
+    weights: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    background: float
-    postings: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]]
-    bounds: dict[str, np.ndarray]
     size: int
-    seen: dict[tuple, tuple[float, list[int]]] = field(default_factory=dict)
+    lists: np.ndarray  # per term, where its lists start
+    blocks: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray  # per list, where its postings start
+    at: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, examples: list[tuple[int, int, dict[str, int]]], idf: dict[str, float], background: float,
-           size: int = 128) -> BlockMaxIndex:
-        """Index (id, label, term counts) rows; ``background`` is the share of label 1 among texts without a term."""
-        examples = sorted(examples, key=lambda e: e[0])
-        lists: dict[tuple[str, int], list[tuple[int, float]]] = {}
-        bounds = {term: np.zeros(-(-len(examples) // size)) for term in idf}
-        for at, (_, _, counts) in enumerate(examples):
-            for term, weight in weighed(counts, idf):
-                lists.setdefault((term, at // size), []).append((at % size, weight))
-                bounds[term][at // size] = max(bounds[term][at // size], weight)
-        postings = {key: (np.array([a for a, _ in rows]), np.array([w for _, w in rows])) for key, rows in lists.items()}
-        return cls(idf, np.array([e[0] for e in examples]), np.array([e[1] for e in examples]), background, postings,
-                   bounds, size)
-
-    def search(self, query: list[tuple[str, float]], k: int) -> list[tuple[float, int]]:
-        """The k nearest examples as (cosine, position), best first, ties by smaller id."""
-        upper = sum(weight * self.bounds[term] for term, weight in query)
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-upper, kind="stable"):
-            if upper[block] <= 0 or len(best) == k and upper[block] < -best[-1][0] - 1e-9:
-                break
-            near = np.zeros(self.size)
-            for term, weight in query:
-                if (term, block) in self.postings:
-                    at, weights = self.postings[term, block]
-                    near[at] += weight * weights
-            best = sorted(best + [(-near[i], int(block) * self.size + int(i)) for i in np.flatnonzero(near)])[:k]
-        return [(-cosine, at) for cosine, at in best]
+    def of(cls, examples: list[tuple[int, int, dict[str, int]]], weights: dict[str, float], size: int = 64) -> BlockMaxIndex:
+        """Index (id, label, term counts) rows; ``weights`` holds the weight of a single occurrence of every term."""
+        numbers = {term: i for i, term in enumerate(weights)}
+        index = cls(numbers, np.fromiter(weights.values(), float, len(weights)), *[np.zeros(0)] * 2, size,
+                    *[np.zeros(0, int)] * 6)
+        vectors = [index.vector(counts) for _, _, counts in examples]
+        order = sorted(range(len(examples)), key=lambda i: (
+            vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, examples[i][0]))
+        index.ids = np.array([examples[i][0] for i in order], np.int64)
+        index.labels = np.array([examples[i][1] for i in order], float)
+        term = np.concatenate([np.zeros(0, int), *(vectors[i][0] for i in order)])
+        at = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        by_term = np.argsort(term, kind="stable")
+        term, index.at = term[by_term], at[by_term]
+        index.values = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term]
+        block = index.at // size
+        first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        index.blocks, index.starts = block[first], np.append(first, len(term))
+        index.bounds = np.maximum.reduceat(index.values, first) if len(first) else np.zeros(0)
+        index.lists = np.searchsorted(term[first], np.arange(len(numbers) + 1))
+        return index
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and unit weights with damped counts; terms that no example has play no part."""
+        known = [(self.numbers[term], n) for term, n in counts.items() if term in self.numbers]
+        term, n = np.array(sorted(known), int).reshape(-1, 2).T
+        raw = (1 + np.log(n)) * self.weights[term]
+        return term, raw / (np.sqrt(raw @ raw) or 1.0)
+
+    def search(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
+        """The k nearest examples that share a term, as (cosine, position), best first, ties by smaller id."""
+        term, weight = self.vector(counts)
+        lists = spread(self.lists[term], self.lists[term + 1])
+        weight = np.repeat(weight, self.lists[term + 1] - self.lists[term])
+        upper = np.bincount(self.blocks[lists], weight * self.bounds[lists], -(-len(self.ids) // self.size))
+        near = np.zeros(len(self.ids))
+
+        def visit(chosen: np.ndarray) -> None:
+            kept = chosen[self.blocks[lists]]
+            starts, ends = self.starts[lists[kept]], self.starts[lists[kept] + 1]
+            postings = spread(starts, ends)
+            near[:] += np.bincount(self.at[postings], np.repeat(weight[kept], ends - starts) * self.values[postings], len(near))
+
+        first = np.zeros(len(upper), bool)
+        first[np.argsort(-upper, kind="stable")[:1 + k // self.size + len(upper) // 16]] = True
+        visit(first)
+        reached = np.partition(near, -k)[-k] if len(near) >= k else 0.0
+        visit(~first & (upper > 0) & (upper >= reached - 1e-9))
+        found = np.flatnonzero(near > 0)
+        if len(found) > k:
+            found = found[near[found] >= np.partition(near[found], -k)[-k]]
+        return [(float(near[i]), int(i)) for i in found[np.lexsort((self.ids[found], -near[found]))][:k]]
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
-        """The share of label 1 among the k nearest, votes weighted by squared cosine, and their ids as evidence.
+        """The share of label 1 among the k nearest, votes weighted by cosine, and their ids as evidence.
 
-        One more vote goes to the background share, so weak or few neighbours leave the score near it.
+        Three tenths of a vote go to the share among all examples, so weak or few neighbours leave the score near it.
         """
-        found = terms(text, self.idf)
-        key = tuple(sorted(found.items()))
-        if key not in self.seen:
-            near = self.search(weighed(found, self.idf), k) if found else []
-            votes = sum(c * c * self.labels[at] for c, at in near) + self.background
-            answer = votes / (sum(c * c for c, _ in near) + 1), [int(self.ids[at]) for _, at in near]
-            if len(self.seen) >= 100_000:
-                self.seen.clear()
-            self.seen[key] = answer
-        return self.seen[key]
-
-
-def weighed(counts: dict[str, int], idf: dict[str, float]) -> list[tuple[str, float]]:
-    """Unit TF-IDF weights with damped counts."""
-    raw = [(term, (1 + np.log(n)) * idf[term]) for term, n in sorted(counts.items()) if n and term in idf]
-    norm = np.sqrt(sum(w * w for _, w in raw)) or 1.0
-    return [(term, float(w / norm)) for term, w in raw]
-
-
-def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text", sample: int = 20_000,
-        vocabulary: int = 4096, evidence: float = 20.0) -> BlockMaxIndex:
-    """Index up to ``sample`` labelled documents over the terms that tell the labels apart.
-
-    A term is kept if it brings the share of label 1 at least halfway from its overall value to 1 and its
-    log-likelihood ratio is at least ``evidence``; of more than ``vocabulary`` such terms, the strongest stay. Rows without an id or
-    label are skipped; of contradictory labels the larger counts.
+        near = self.search(terms(text), k) if text and len(self.ids) else []
+        votes = sum(cosine * self.labels[at] for cosine, at in near)
+        overall = self.labels.mean() if len(self.labels) else 0.0
+        return float((votes + 0.3 * overall) / (sum(c for c, _ in near) + 0.3)), [int(self.ids[at]) for _, at in near]
+
+
+def document_counts(docs: DataFrame, text: str, known: Iterable[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and in how many of them each known term occurs."""
+    names = list(known)
+    numbers = {term: i for i, term in enumerate(names)}
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(numbers) + 1, np.int64)  # the last place counts rows
+        for batch in batches:
+            for words in batch.column(0):
+                found = terms(words.as_py()).keys() & numbers.keys()
+                totals[[len(numbers), *map(numbers.get, found)]] += 1
+        kept = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(totals[kept])], ["term", "n"])
+
+    rows = (docs.select(F.col(text).cast("string")).mapInArrow(counted, "term long, n long").groupBy("term")
+            .agg(F.sum("n").alias("n")).toPandas())
+    counts = dict(zip(rows["term"].tolist(), rows["n"].tolist()))
+    return counts.get(len(names), 0), {term: counts.get(i, 0) for i, term in enumerate(names)}
+
+
+def telling_weights(examples: list[tuple[int, int, dict[str, int]]], rows: int, counts: dict[str, int],
+                    floor: float = 0.02, doubt: float = 10.0) -> dict[str, float]:
+    """The weight of every term: its IDF over ``rows`` texts, times how far it raises the share of label 1.
+
+    That share is drawn towards the overall one by ``doubt`` imagined examples. Terms that raise nothing keep ``floor``
+    of their IDF, so ordinary words decide only between texts without telling ones.
+    """
+    ones = Counter(term for _, label, found in examples if label for term in found)
+    held = Counter(term for _, _, found in examples for term in found)
+    overall = sum(label for _, label, _ in examples) / max(len(examples), 1)
+    names = sorted(held)
+    a, n, seen = (np.array([c[term] for term in names], float) for c in (ones, held, counts))
+    lift = np.maximum((a + doubt * overall) / (n + doubt) - overall, 0) / max(1 - overall, 1e-9)
+    return dict(zip(names, (np.log1p(rows / np.maximum(seen, 1)) * (floor + lift ** 2)).tolist()))
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text",
+        sample: int = 3000) -> BlockMaxIndex:
+    """Index up to ``sample`` labelled documents, chosen by a hash of their ids, over all of their terms.
+
+    IDF comes from all documents. Rows without an id or label are skipped; of contradictory labels the larger counts, and
+    of several texts under one id the first in order. Texts of the sample reach the driver as term counts.
     """
     known = labels.select(F.col(id).alias("example"), F.col(label).cast("int").alias("label")).dropna().groupBy(
         "example").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("example"), "example").limit(sample)
+    texts = docs.select(F.col(id).alias("example"), F.col(text).alias("text"))
+    chosen = known.join(texts.select("example"), "example", "left_semi").orderBy(F.xxhash64("example"), "example").limit(sample)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 64):  # a document has many terms
-                rows = [(doc, y, term, n) for doc, y, words in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns))
-                        for term, n in (terms(words) or {"": 0}).items()]
+            for at in range(len(batch)):
+                found = terms(batch.column(2)[at].as_py())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string(), pa.int64()))],
-                    ["example", "label", "term", "n"])
-
-    counts = written(docs.select(F.col(id).alias("example"), F.col(text).alias("text"))
-                     .join(F.broadcast(chosen), "example").select("example", "label", "text").mapInArrow(
-                         counted, "example long, label int, term string, n long"), "terms")
-    totals = {r.label: r.n for r in counts.groupBy("label").agg(F.countDistinct("example").alias("n")).collect()}
-    ones, rest = totals.get(1, 0), sum(n for y, n in totals.items() if y != 1)
-    share = F.lit(ones / max(ones + rest, 1))
-    a, b = F.col("a"), F.col("b")
-    gain = 2 * (a * F.log(a / ((a + b) * share)) + F.when(b > 0, b * F.log(b / ((a + b) * (1 - share)))).otherwise(0))
-    telling = (counts.filter("n > 0").groupBy("term").agg(
-        F.count_if(F.col("label") == 1).alias("a"), F.count_if(F.col("label") != 1).alias("b"))
-        .filter(a >= (a + b) * (1 + share) / 2).withColumn("gain", gain).filter(F.col("gain") >= evidence)
-        .orderBy(F.desc("gain"), "term").limit(vocabulary).collect())
-    idf = {r.term: float(np.log1p((ones + rest) / (r.a + r.b))) for r in telling}
-    held = counts.filter(F.col("term").isin(list(idf))).groupBy("example", "label").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("terms")).collect() if idf else []
-    silent = ones - sum(r.label == 1 for r in held), ones + rest - len(held)
-    return BlockMaxIndex.of([(r.example, int(r.label == 1), r.terms) for r in held], idf, silent[0] / max(silent[1], 1))
-
-
-def scorer(index: BlockMaxIndex, k: int = 15) -> Callable[[Column], Column]:
+                    [*(batch.column(i).slice(at, 1) for i in (0, 1)), pa.array([list(found)], pa.list_(pa.string())),
+                     pa.array([list(found.values())], pa.list_(pa.int64()))], ["example", "label", "terms", "counts"])
+
+    rows = (texts.join(F.broadcast(chosen), "example").groupBy("example", "label").agg(F.min("text").alias("text"))
+            .mapInArrow(counted, "example long, label int, terms array<string>, counts array<long>").collect())
+    examples = [(r.example, int(r.label == 1), dict(zip(r.terms, r.counts))) for r in rows]
+    total, counts = document_counts(docs, text, {term for _, _, found in examples for term in found})
+    return BlockMaxIndex.of(examples, telling_weights(examples, total, counts))
+
+
+def scorer(index: BlockMaxIndex, k: int = 9) -> Callable[[Column], Column]:
     """A column function from a text to its ``score`` (0 to 1) and ``evidence`` (ids of the nearest labelled examples).
 
-    NULL and empty texts, and texts without a telling term, get the background share and no evidence.
+    NULL and empty texts, and texts that share no term with an example, get the overall share and no evidence.
     """
     @F.pandas_udf("score double, evidence array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
@@ -153,6 +195,6 @@ def scorer(index: BlockMaxIndex, k: int = 15) -> Callable[[Column], Column]:
     return scored
 
 
-def score(docs: DataFrame, index: BlockMaxIndex, k: int = 15, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, index: BlockMaxIndex, k: int = 9, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Returns per row ``id``, ``score`` and ``evidence``, as ``scorer`` has them."""
     return docs.select(F.col(id), scorer(index, k)(F.col(text)).alias("found")).select(id, "found.*")

@@ -1,25 +1,38 @@
 """Toxicity: the index against brute force, held-out documents and odd rows. All texts are made up for the test."""
 
+import math
 import random
 
 import numpy as np
 
-from driftwood.llm.toxicity import BlockMaxIndex, fit, score, weighed
+from driftwood.llm.toxicity import BlockMaxIndex, fit, score, telling_weights
+
+
+def unit(counts, weights):
+    raw = {t: (1 + math.log(n)) * weights[t] for t, n in counts.items()}
+    return {t: w / math.hypot(*raw.values()) for t, w in raw.items()}
 
 
 def test_search_equals_brute_force():
     rng = random.Random(1)
-    idf = {f"t{i}": 1 + i / 7 for i in range(12)}
-    examples = [(i, rng.randrange(2), {t: rng.randrange(1, 5) for t in rng.sample(list(idf), rng.randrange(1, 5))})
+    weights = {f"t{i}": 1 + i / 7 for i in range(12)}
+    examples = [(i, rng.randrange(2), {t: rng.randrange(1, 5) for t in rng.sample(list(weights), rng.randrange(1, 5))})
                 for i in range(400)]
-    index = BlockMaxIndex.of(examples, idf, 0.1, size=16)
+    index = BlockMaxIndex.of(examples, weights, size=16)
     for _ in range(60):
-        query = weighed({t: rng.randrange(1, 4) for t in rng.sample(list(idf), 3)}, idf)
-        own = dict(query)
-        near = [sum(own.get(t, 0) * w for t, w in weighed(counts, idf)) for _, _, counts in examples]
+        query = {t: rng.randrange(1, 4) for t in rng.sample(list(weights), 3)}
+        own = unit(query, weights)
+        near = [sum(own.get(t, 0) * w for t, w in unit(counts, weights).items()) for _, _, counts in examples]
         best = sorted((c for c in near if c > 0), reverse=True)[:7]
-        got = index.search(query, 7)
-        assert np.allclose([c for c, _ in got], best) and all(np.isclose(near[at], c) for c, at in got)
+        got = index.search(query | {"unknown": 3}, 7)
+        assert np.allclose([c for c, _ in got], best) and all(np.isclose(near[index.ids[at]], c) for c, at in got)
+
+
+def test_every_shared_term_gives_evidence():
+    examples = [(1, 1, {"rude": 1, "table": 1}), (2, 0, {"table": 2}), (3, 0, {"lamp": 1})]
+    index = BlockMaxIndex.of(examples, telling_weights(examples, 3, {"rude": 1, "table": 2, "lamp": 1}))
+    assert index.score("a lamp", 9)[1] == [3] and index.score("rude lamp", 9)[1][0] == 1
+    assert index.score("chair", 9) == index.score(None, 9) == (index.labels.mean(), [])
 
 
 def text(seed, insult):
