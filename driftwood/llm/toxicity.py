@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -16,16 +17,22 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 
 
-def terms(text: str | None) -> Counter[str]:
+def terms(text: str | None) -> dict[str, int]:
     """How often each term occurs in the whole text: words, and their first four letters with a dash.
 
     The second kind joins inflected forms.
     """
     words = Counter(WORD.findall((text or "").lower()))
-    stems: Counter[str] = Counter()
+    stems: dict[str, int] = {}
     for word, n in words.items():
-        stems[word[:4] + "-"] += n
-    return words | stems
+        stem = word[:4] + "-"
+        stems[stem] = stems.get(stem, 0) + n
+    return {**words, **stems}
+
+
+def numbered(found: Iterable[str], numbers: dict[str, int]) -> np.ndarray:
+    """The number of every term, -1 for unknown ones."""
+    return np.array([*map(numbers.get, found, repeat(-1))], int)
 
 
 def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -38,9 +45,10 @@ def spread(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class BlockMaxIndex:
     """Unit TF-IDF vectors of labelled examples as postings by term and block, with the largest weight of each such list.
 
-    Examples with the same heaviest term stand together, so that blocks differ and bounds exclude many of them. ``search``
-    scores the most promising blocks first, then every other one that can still reach the k-th best cosine, so its answer
-    is exact.
+    Examples with the same heaviest term stand together, so that blocks differ and bounds exclude many of them. Terms in
+    more than one of 8 examples are rows of a matrix instead, as their lists would fill every block. ``search`` adds these
+    rows up, then visits the lists of the most promising blocks, and at last those of every other block that can still reach
+    the k-th best cosine, so its answer is exact.
     """
 
     numbers: dict[str, int]
@@ -54,13 +62,15 @@ class BlockMaxIndex:
     starts: np.ndarray  # per list, where its postings start
     at: np.ndarray
     values: np.ndarray
+    rows: np.ndarray  # per term, its row in ``frequent`` or -1
+    frequent: np.ndarray
 
     @classmethod
     def of(cls, examples: list[tuple[int, int, dict[str, int]]], weights: dict[str, float], size: int = 64) -> BlockMaxIndex:
         """Index (id, label, term counts) rows; ``weights`` holds the weight of a single occurrence of every term."""
         numbers = {term: i for i, term in enumerate(weights)}
         index = cls(numbers, np.fromiter(weights.values(), float, len(weights)), *[np.zeros(0)] * 2, size,
-                    *[np.zeros(0, int)] * 6)
+                    *[np.zeros(0, int)] * 8)
         vectors = [index.vector(counts) for _, _, counts in examples]
         order = sorted(range(len(examples)), key=lambda i: (
             vectors[i][0][vectors[i][1].argmax()] if len(vectors[i][0]) else -1, examples[i][0]))
@@ -69,8 +79,13 @@ class BlockMaxIndex:
         term = np.concatenate([np.zeros(0, int), *(vectors[i][0] for i in order)])
         at = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
         by_term = np.argsort(term, kind="stable")
-        term, index.at = term[by_term], at[by_term]
-        index.values = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term]
+        term, at = term[by_term], at[by_term]
+        values = np.concatenate([np.zeros(0), *(vectors[i][1] for i in order)])[by_term]
+        often = np.bincount(term, minlength=len(numbers)) * 8 > len(order)
+        index.rows = np.where(often, np.cumsum(often) - 1, -1)
+        index.frequent = np.zeros((often.sum(), len(order)), np.float32)
+        index.frequent[index.rows[term[often[term]]], at[often[term]]] = values[often[term]]
+        term, index.at, index.values = term[~often[term]], at[~often[term]], values[~often[term]]
         block = index.at // size
         first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
         index.blocks, index.starts = block[first], np.append(first, len(term))
@@ -80,18 +95,30 @@ class BlockMaxIndex:
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit weights with damped counts; terms that no example has play no part."""
-        known = [(self.numbers[term], n) for term, n in counts.items() if term in self.numbers]
-        term, n = np.array(sorted(known), int).reshape(-1, 2).T
+        term, n = numbered(counts, self.numbers), np.array(list(counts.values()), float)
+        term, n = term[term >= 0], n[term >= 0]
         raw = (1 + np.log(n)) * self.weights[term]
         return term, raw / (np.sqrt(raw @ raw) or 1.0)
 
-    def search(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
-        """The k nearest examples that share a term, as (cosine, position), best first, ties by smaller id."""
-        term, weight = self.vector(counts)
+    def search(self, queries: list[dict[str, int]], k: int) -> list[list[tuple[float, int]]]:
+        """For each text's term counts, the k nearest examples that share a term, as (cosine, position), best first.
+
+        Cosines are rounded to six places; ties go to the smaller id.
+        """
+        vectors = [self.vector(counts) for counts in queries]
+        often = np.zeros((len(queries), len(self.frequent)), np.float32)
+        for line, (term, weight) in zip(often, vectors):
+            row = self.rows[term]
+            line[row[row >= 0]] = weight[row >= 0]
+        return [self._nearest(near, term[self.rows[term] < 0], weight[self.rows[term] < 0], k)
+                for near, (term, weight) in zip((often @ self.frequent).astype(float), vectors)]
+
+    def _nearest(self, near: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """The k nearest by ``near``, what frequent terms add up to, and the lists of the other terms."""
         lists = spread(self.lists[term], self.lists[term + 1])
         weight = np.repeat(weight, self.lists[term + 1] - self.lists[term])
-        upper = np.bincount(self.blocks[lists], weight * self.bounds[lists], -(-len(self.ids) // self.size))
-        near = np.zeros(len(self.ids))
+        edges = np.arange(0, len(near), self.size)
+        upper = np.maximum.reduceat(near, edges) + np.bincount(self.blocks[lists], weight * self.bounds[lists], len(edges))
 
         def visit(chosen: np.ndarray) -> None:
             kept = chosen[self.blocks[lists]]
@@ -103,21 +130,26 @@ class BlockMaxIndex:
         first[np.argsort(-upper, kind="stable")[:1 + k // self.size + len(upper) // 16]] = True
         visit(first)
         reached = np.partition(near, -k)[-k] if len(near) >= k else 0.0
-        visit(~first & (upper > 0) & (upper >= reached - 1e-9))
+        visit(~first & (upper >= reached - 1e-6))
+        near = near.round(6)
         found = np.flatnonzero(near > 0)
         if len(found) > k:
             found = found[near[found] >= np.partition(near[found], -k)[-k]]
         return [(float(near[i]), int(i)) for i in found[np.lexsort((self.ids[found], -near[found]))][:k]]
 
-    def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
-        """The share of label 1 among the k nearest, votes weighted by cosine, and their ids as evidence.
+    def score(self, texts: Iterable[str | None], k: int) -> list[tuple[float, list[int]]]:
+        """For each text the share of label 1 among the k nearest, votes weighted by cosine, and their ids as evidence.
 
         Three tenths of a vote go to the share among all examples, so weak or few neighbours leave the score near it.
         """
-        near = self.search(terms(text), k) if text and len(self.ids) else []
-        votes = sum(cosine * self.labels[at] for cosine, at in near)
         overall = self.labels.mean() if len(self.labels) else 0.0
-        return float((votes + 0.3 * overall) / (sum(c for c, _ in near) + 0.3)), [int(self.ids[at]) for _, at in near]
+        out, texts = [], list(texts)
+        for at in range(0, len(texts), 64):
+            queries = [terms(text) for text in texts[at:at + 64]]
+            for near in self.search(queries, k) if len(self.ids) else [[]] * len(queries):
+                votes = sum(cosine * self.labels[i] for cosine, i in near) + 0.3 * overall
+                out.append((float(votes / (sum(c for c, _ in near) + 0.3)), [int(self.ids[i]) for _, i in near]))
+        return out
 
 
 def document_counts(docs: DataFrame, text: str, known: Iterable[str]) -> tuple[int, dict[str, int]]:
@@ -129,8 +161,10 @@ def document_counts(docs: DataFrame, text: str, known: Iterable[str]) -> tuple[i
         totals = np.zeros(len(numbers) + 1, np.int64)  # the last place counts rows
         for batch in batches:
             for words in batch.column(0):
-                found = terms(words.as_py()).keys() & numbers.keys()
-                totals[[len(numbers), *map(numbers.get, found)]] += 1
+                held = set(WORD.findall((words.as_py() or "").lower()))
+                found = numbered(held | {word[:4] + "-" for word in held}, numbers)
+                totals[found[found >= 0]] += 1
+            totals[-1] += len(batch)
         kept = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(totals[kept])], ["term", "n"])
 
@@ -157,7 +191,7 @@ def telling_weights(examples: list[tuple[int, int, dict[str, int]]], rows: int,
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text",
-        sample: int = 3000) -> BlockMaxIndex:
+        sample: int = 2000) -> BlockMaxIndex:
     """Index up to ``sample`` labelled documents, chosen by a hash of their ids, over all of their terms.
 
     IDF comes from all documents. Rows without an id or label are skipped; of contradictory labels the larger counts, and
@@ -190,7 +224,7 @@ def scorer(index: BlockMaxIndex, k: int = 9) -> Callable[[Column], Column]:
     """
     @F.pandas_udf("score double, evidence array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([index.score(text, k) for text in texts], columns=["score", "evidence"])
+        return pd.DataFrame(index.score(texts, k), columns=["score", "evidence"])
 
     return scored
 

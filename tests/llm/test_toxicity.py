@@ -15,8 +15,8 @@ def unit(counts, weights):
 
 def test_search_equals_brute_force():
     rng = random.Random(1)
-    weights = {f"t{i}": 1 + i / 7 for i in range(12)}
-    examples = [(i, rng.randrange(2), {t: rng.randrange(1, 5) for t in rng.sample(list(weights), rng.randrange(1, 5))})
+    weights = {f"t{i}": 1 + i / 7 for i in range(80)}
+    examples = [(i, rng.randrange(2), {t: rng.randrange(1, 5) for t in rng.sample(list(weights), rng.randrange(1, 5)) + rng.sample(list(weights)[:9], 2)})
                 for i in range(400)]
     index = BlockMaxIndex.of(examples, weights, size=16)
     for _ in range(60):
@@ -24,15 +24,16 @@ def test_search_equals_brute_force():
         own = unit(query, weights)
         near = [sum(own.get(t, 0) * w for t, w in unit(counts, weights).items()) for _, _, counts in examples]
         best = sorted((c for c in near if c > 0), reverse=True)[:7]
-        got = index.search(query | {"unknown": 3}, 7)
-        assert np.allclose([c for c, _ in got], best) and all(np.isclose(near[index.ids[at]], c) for c, at in got)
+        got = index.search([{"unknown": 1}, query | {"unknown": 3}], 7)[1]
+        assert np.allclose([c for c, _ in got], best, atol=1e-6) and all(np.isclose(near[index.ids[at]], c, atol=1e-6) for c, at in got)
 
 
 def test_every_shared_term_gives_evidence():
     examples = [(1, 1, {"rude": 1, "table": 1}), (2, 0, {"table": 2}), (3, 0, {"lamp": 1})]
     index = BlockMaxIndex.of(examples, telling_weights(examples, 3, {"rude": 1, "table": 2, "lamp": 1}))
-    assert index.score("a lamp", 9)[1] == [3] and index.score("rude lamp", 9)[1][0] == 1
-    assert index.score("chair", 9) == index.score(None, 9) == (index.labels.mean(), [])
+    lamp, rude, *none = index.score(["a lamp", "rude lamp", "chair", None], 9)
+    assert lamp[1] == [3] and rude[1][0] == 1
+    assert all(np.isclose(share, 1 / 3) and not evidence for share, evidence in none)
 
 
 def text(seed, insult):
