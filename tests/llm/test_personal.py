@@ -35,7 +35,7 @@ def test_belief_propagation_is_exact_on_a_tree():
     rng, k = np.random.default_rng(3), len(P.KINDS) + 1
     pairs = rng.normal(size=(2, k, k))
     model = P.SkipChain(rng.normal(size=(15, k)), (pairs + pairs.transpose(0, 2, 1)) / 2)
-    graph = P.Graph([], rng.normal(size=(4, 15)), np.array([[0, 1, 0], [1, 2, 1], [1, 3, 0]]))
+    graph = P.Graph([], rng.normal(size=(4, 15)), np.array([[0, 1, 0], [1, 2, 1], [1, 3, 0]]), np.zeros(4, int))
     exact, own = np.zeros((4, k)), graph.shapes @ model.shape
     for labels in itertools.product(range(k), repeat=4):
         weight = np.exp(sum(own[i, y] for i, y in enumerate(labels))
@@ -63,6 +63,18 @@ def test_repeated_mentions_get_the_label_of_the_first(spark):
     assert got[None].patterned[0].kind == "email"
 
 
+def test_grouped_number_is_found_throughout_a_document(spark):
+    rng = random.Random(6)
+    part = lambda: rng.randrange(1000, 9999)
+    rows = [(i, f"call +44 20 {part()} {part()} about order {part()}{part()} of 2026-03-{rng.randrange(10, 28)}, room {i}")
+            for i in range(300)]
+    model = P.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "Order 55512345 came. Ring +44 20 7946 0958 today. " + "Or 20 7946 0958, not order 55512345 of 2026-03-14. " * 50
+    found = P.find(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert [(text[s.start:s.end], s.kind) for s in found.patterned] == [("+44 20 7946 0958", "phone")]
+    assert [(text[s.start:s.end], s.kind) for s in found.labelled] == [("20 7946 0958", "phone")] * 50
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert P.find(empty, P.fit(empty)).collect() == []
