@@ -191,7 +191,7 @@ def telling_weights(examples: list[tuple[int, int, dict[str, int]]], rows: int,
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, id: str = "doc_id", text: str = "text",
-        sample: int = 2000) -> BlockMaxIndex:
+        sample: int = 1500) -> BlockMaxIndex:
     """Index up to ``sample`` labelled documents, chosen by a hash of their ids, over all of their terms.
 
     IDF comes from all documents. Rows without an id or label are skipped; of contradictory labels the larger counts, and
