@@ -18,14 +18,17 @@ from driftwood.session import scratch_path
 from driftwood.sources import envelopes as E
 
 
-def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Parquet files as a stream, with the schema of the files already there.
 
     ``path`` is a folder of files, or one file; a single file is watched through its folder and a file-name
-    filter, since the file source lists folders.
+    filter, since the file source lists folders. A micro-batch takes all files that wait, so its fixed costs do not grow
+    with their number and none of them is late because of another; ``max_files`` limits it.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if path.rstrip("/").endswith(".parquet") and "*" not in path:
         folder, name = os.path.split(path.rstrip("/"))
         jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,7 +38,7 @@ def file_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame
     return reader.parquet(path)
 
 
-def envelope_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+def envelope_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Envelope files under ``path`` as a stream."""
     return file_stream(spark, path, max_files)
 
@@ -53,7 +56,7 @@ def _collector(payload_files: DataFrame, out: str, record_schema: str, fields: l
 
 def run_collection(spark: SparkSession, envelopes_path: str, payload_files: DataFrame, out: str,
                    checkpoint: str, record_schema: str = E.INPUT_RECORD_SCHEMA,
-                   fields: list[str] | None = None, max_files: int = 1) -> None:
+                   fields: list[str] | None = None, max_files: int | None = None) -> None:
     """Process every envelope file available now, resuming from ``checkpoint`` if it exists."""
     q = (envelope_stream(spark, envelopes_path, max_files).writeStream
          .foreachBatch(_collector(payload_files, out, record_schema, fields or E.INPUT_FIELDS))

@@ -60,6 +60,8 @@ def binned_long(df: DataFrame, features: list[Feature], bins: dict, keys: list[s
 
 def _monitor(payload_files: DataFrame, base: DataFrame, features: list[Feature], bins: dict, out: str, lateness_h: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Payloads are resolved in three branches, and each of them would go through the stream's state again.
+        batch = batch.persist()
         resolved = E.resolve_payloads(batch, payload_files, E.INPUT_RECORD_SCHEMA, dedupe=False)
         records = E.flatten_records(resolved, E.INPUT_FIELDS).withColumn(
             "window_start", F.date_trunc("day", F.col("time")).cast("timestamp_ntz")).persist()
@@ -68,6 +70,7 @@ def _monitor(payload_files: DataFrame, base: DataFrame, features: list[Feature],
         counts.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
         records.agg(F.max("time").alias("latest")).write.mode("overwrite").parquet(f"{out}/latest/batch={batch_id}")
         records.unpersist()
+        batch.unpersist()
         spark = batch.sparkSession
         latest = spark.read.parquet(f"{out}/latest").filter(F.col("batch") <= batch_id).agg(F.max("latest")).first()[0]
         due = F.col("window_start") + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {lateness_h} HOURS") <= F.lit(latest)
