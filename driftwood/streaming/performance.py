@@ -1,18 +1,14 @@
 """Daily accuracy of a model, kept current while predictions and their late or corrected labels stream in.
 
-Predictions and labels meet in state keyed by the record, whichever comes first and however long apart. Each change of a
-record's state leaves as a change of its day's counts, so a corrected label also corrects days already reported. Every
-micro-batch writes its changes to its own folder, overwritten on replay, and the days are their sums.
+Predictions and labels meet in the state of a streaming aggregate keyed by the record, whichever comes first and however
+long apart. Every micro-batch writes the records that it changed to its own folder, overwritten on replay. The last version
+of each record counts, so a corrected label also corrects days already reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from driftwood.session import scratch_path
 from driftwood.sources import envelopes as E
@@ -20,60 +16,28 @@ from driftwood.sources.files import read_named, table_path
 from driftwood.streaming.logs import file_stream
 from driftwood.streaming.traces import rocksdb_state
 
-RECORD = T.StructType([T.StructField("day", T.StringType()), T.StructField("predicted", T.StringType()),
-                       T.StructField("labelled_us", T.LongType()), T.StructField("label", T.StringType())])
-CHANGE = T.StructType([T.StructField("day", T.StringType()), *[
-    T.StructField(name, T.LongType()) for name in ("n_predictions", "n_labelled", "n_correct")]])
-
-
-def _counts(record: tuple) -> tuple[int, int, int]:
-    """What a record adds to its day: predictions, labelled ones and correct ones."""
-    day, predicted, _, label = record
-    return int(day is not None), int(day is not None and label is not None), int(
-        day is not None and label is not None and label == predicted)
-
-
-class RecordJudge(StatefulProcessor):
-    """Holds a record's prediction and its latest label; repeated rows change nothing."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.record = handle.getValueState("record", RECORD)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = tuple(self.record.get()) if self.record.exists() else (None, None, None, None)
-        day, predicted, at, label = known
-        for row in rows:
-            if row["day"] is not None:
-                day, predicted = row["day"], row["predicted"]
-            # The latest label counts; of equally late ones the greatest, NULL being the smallest.
-            elif at is None or (row["labelled_us"], row["label"] is not None, row["label"] or "") > (at, label is not None, label or ""):
-                at, label = row["labelled_us"], row["label"]
-        record = day, predicted, at, label
-        if record == known:
-            return iter([])
-        self.record.update(record)
-        changes = [new - old for new, old in zip(_counts(record), _counts(known))]
-        return iter([Row(**dict(zip(CHANGE.names, (day, *changes))))] if any(changes) else [])
-
-    def close(self) -> None:
-        pass
+PREDICTION = "struct<day:date,predicted:string>"
+LABEL = "struct<labelled_at:timestamp,label:string>"
 
 
 def run_judging(spark: SparkSession, predictions_path: str, labels_path: str, payload_files: DataFrame, out: str, checkpoint: str,
-                max_files: int = 1) -> None:
+                max_files: int | None = None) -> None:
     """Process all prediction and label files available now, resuming from ``checkpoint`` if it exists."""
     resolved = E.resolve_payloads(file_stream(spark, predictions_path, max_files), payload_files, E.OUTPUT_RECORD_SCHEMA, dedupe=False)
-    predictions = E.flatten_records(resolved, E.OUTPUT_FIELDS).select(
-        "correlation_key", F.col("time").cast("date").cast("string").alias("day"), F.col("predicted_label").alias("predicted"),
-        F.lit(None).cast("long").alias("labelled_us"), F.lit(None).cast("string").alias("label"))
+    predictions = E.flatten_records(resolved, E.OUTPUT_FIELDS).filter(F.col("time").isNotNull()).select(
+        "correlation_key", F.struct(F.col("time").cast("date"), "predicted_label").cast(PREDICTION).alias("prediction"),
+        F.lit(None).cast(LABEL).alias("latest"))
     labels = file_stream(spark, labels_path, max_files).select(
-        "correlation_key", F.lit(None).cast("string").alias("day"), F.lit(None).cast("string").alias("predicted"),
-        F.unix_micros(F.col("labelled_at").cast("timestamp")).alias("labelled_us"), F.col("actual_label").alias("label"))
-    judged = predictions.union(labels).groupBy("correlation_key").transformWithState(RecordJudge(), CHANGE, "update", "none")
+        "correlation_key", F.lit(None).cast(PREDICTION).alias("prediction"),
+        F.struct(F.col("labelled_at").cast("timestamp"), "actual_label").cast(LABEL).alias("latest"))
+    # The latest label counts; of equally late ones the greatest, NULL being the smallest.
+    judged = predictions.union(labels).groupBy("correlation_key").agg(F.max("prediction").alias("prediction"), F.max("latest").alias("latest"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("day").agg(*[F.sum(n).alias(n) for n in CHANGE.names[1:]]).write.mode("overwrite").parquet(
-            f"{out}/changes/batch={batch_id}")
+        batch.filter(F.col("prediction").isNotNull()).select(
+            "correlation_key", "prediction.day", F.col("latest.label").isNotNull().alias("labelled"),
+            F.coalesce(F.col("latest.label") == F.col("prediction.predicted"), F.lit(False)).alias("correct"),
+        ).write.mode("overwrite").parquet(f"{out}/records/batch={batch_id}")
 
     with rocksdb_state(spark):
         query = (judged.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
@@ -83,10 +47,11 @@ def run_judging(spark: SparkSession, predictions_path: str, labels_path: str, pa
 
 def daily_accuracy(spark: SparkSession, out: str) -> DataFrame:
     """The days as they stand: ``day``, ``n_predictions``, ``n_labelled`` and ``accuracy`` (NULL without labels)."""
-    days = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in CHANGE)}, batch int").parquet(
-        f"{out}/changes").groupBy("day").agg(*[F.sum(n).alias(n) for n in CHANGE.names[1:]])
-    return days.filter("n_predictions > 0").select(F.col("day").cast("date").alias("day"), "n_predictions", "n_labelled",
-                                                   F.try_divide("n_correct", "n_labelled").alias("accuracy"))
+    versions = spark.read.schema("correlation_key string, day date, labelled boolean, correct boolean, batch int").parquet(f"{out}/records")
+    records = versions.groupBy("correlation_key").agg(F.max(F.struct("batch", "day", "labelled", "correct")).alias("r"))
+    return records.groupBy("r.day").agg(
+        F.count(F.lit(1)).alias("n_predictions"), F.count_if("r.labelled").alias("n_labelled"),
+        F.try_divide(F.count_if("r.correct"), F.count_if("r.labelled")).alias("accuracy"))
 
 
 def performance_stream(spark: SparkSession, tables: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:

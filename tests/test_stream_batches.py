@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from driftwood.sources import envelopes as E
-from driftwood.streaming import monitor
+from driftwood.streaming import monitor, performance
 
 ENVELOPE = "id string, correlationid string, xrequestid string, time timestamp_ntz, source string, data string, dataref string"
 FILES = "path string, content string"
@@ -24,3 +24,14 @@ def test_windows_count_the_rows_of_every_file(spark, scratch):
     in_files(spark, rows, ENVELOPE, f"{scratch}/input_logs.parquet")
     got = monitor.monitor_stream(spark, scratch, out=f"{scratch}/out").filter("feature_name = 'txn_amount'").collect()
     assert {r.window_start.day: r.target_count for r in got} == {1: 3, 12: 3}
+
+
+def test_waiting_files_are_judged_in_one_batch(spark, scratch):
+    rows = [(f"e{i}", f"c{i}", None, datetime(2026, 3, 1), "s", '[{"predicted_label": "yes"}]', None) for i in range(6)]
+    in_files(spark, rows, ENVELOPE, f"{scratch}/logs")
+    in_files(spark, [(f"c{i}_0", "yes" if i else "no", datetime(2026, 3, 2 + i)) for i in range(4)],
+             "correlation_key string, actual_label string, labelled_at timestamp_ntz", f"{scratch}/labels")
+    performance.run_judging(spark, f"{scratch}/logs", f"{scratch}/labels", spark.createDataFrame([], FILES), f"{scratch}/out", f"{scratch}/ckpt")
+    day, = performance.daily_accuracy(spark, f"{scratch}/out").collect()
+    assert (day.n_predictions, day.n_labelled, day.accuracy) == (6, 4, 0.75)
+    assert [r.batch for r in spark.read.parquet(f"{scratch}/out/records").select("batch").distinct().collect()] == [0]
