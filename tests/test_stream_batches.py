@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from driftwood.sources import envelopes as E
-from driftwood.streaming import monitor, performance
+from driftwood.streaming import monitor, performance, traces
 
 ENVELOPE = "id string, correlationid string, xrequestid string, time timestamp_ntz, source string, data string, dataref string"
 FILES = "path string, content string"
@@ -35,3 +35,12 @@ def test_waiting_files_are_judged_in_one_batch(spark, scratch):
     day, = performance.daily_accuracy(spark, f"{scratch}/out").collect()
     assert (day.n_predictions, day.n_labelled, day.accuracy) == (6, 4, 0.75)
     assert [r.batch for r in spark.read.parquet(f"{scratch}/out/records").select("batch").distinct().collect()] == [0]
+
+
+def test_traces_of_every_file_are_assembled(spark, scratch):
+    rows = [(f'{{"trace_id": "t{i}", "span_id": "s{i}"}}', None, "flow", f"2026-03-0{1 if i < 3 else 5}T08:00:00Z",
+             f"2026-03-0{1 if i < 3 else 5}T08:00:09Z", '{"status_code": "OK"}', '{"inputs": "{}", "output": "{}"}', "[]") for i in range(6)]
+    in_files(spark, rows, "context string, parent_id string, name string, start_time string, end_time string, status string, "
+                          "attributes string, events string", f"{scratch}/trace_spans.parquet")
+    got = traces.trace_stream(spark, scratch, out=f"{scratch}/out").collect()
+    assert sorted((r.trace_id, r.span_count) for r in got) == [(f"t{i}", 1) for i in range(6)]
