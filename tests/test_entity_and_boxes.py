@@ -1,7 +1,10 @@
 """Entity spans from BIO tags and box matching on rows built here."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from driftwood.operators import evaluation
 from driftwood.operators.evaluation import bio_spans, detection_scores, entity_scores
 from driftwood.operators.joins import nest_annotations
 
@@ -45,3 +48,25 @@ def test_annotations_nest_and_scale(spark):
     a = out[1]["annotations"][0]
     assert a["category"] == "cat" and a["bbox_normalized"] == [0.1, 0.1, 0.3, 0.3]
     assert out[2]["annotations"] == []
+
+
+def test_boxes_of_two_images_may_share_an_id(spark):
+    boxes = "x1 double, y1 double, x2 double, y2 double"
+    truth = spark.createDataFrame([(i, "a", 0.0, 0.0, 10.0, 10.0) for i in (1, 2)], f"image_id long, class string, {boxes}")
+    pred = spark.createDataFrame([(1, "a", 1, 0.8, 0.0, 0.0, 10.0, 10.0), (2, "a", 1, 0.9, 50.0, 50.0, 60.0, 60.0)],
+                                 f"image_id long, class string, pred_id long, score double, {boxes}")
+    got = {r["class"]: r["average_precision"] for r in detection_scores(truth, pred).collect()}
+    # Ranks: FP, TP (P=1/2), over two true boxes.
+    assert got["a"] == pytest.approx(0.25)
+
+
+def test_small_and_large_images_are_matched_alike(monkeypatch):
+    rng = np.random.default_rng(5)
+    corner = rng.integers(0, 30, (60, 2)).astype(float)
+    rows = pd.DataFrame(np.hstack([corner, corner + rng.integers(5, 12, (60, 2))]), columns=evaluation.BOX).assign(image_id=1, **{"class": "a"})
+    pred, truth = rows[:30].assign(pred_id=range(30), score=rng.random(30)), rows[30:]
+    flags = []
+    for few in (0, 10_000):
+        monkeypatch.setattr(evaluation, "FEW_PAIRS", few)
+        flags.append(evaluation._match_boxes(0.3)(pred, truth)["tp"].tolist())
+    assert flags[0] == flags[1] and 0 < sum(flags[0]) < 30
