@@ -44,3 +44,11 @@ def test_traces_of_every_file_are_assembled(spark, scratch):
                           "attributes string, events string", f"{scratch}/trace_spans.parquet")
     got = traces.trace_stream(spark, scratch, out=f"{scratch}/out").collect()
     assert sorted((r.trace_id, r.span_count) for r in got) == [(f"t{i}", 1) for i in range(6)]
+
+
+def test_payload_files_stay_off_the_driver(spark):
+    rows = [("e0", "c0", None, datetime(2026, 3, 1), "s", None, "f0"), ("e1", "c1", None, datetime(2026, 3, 1), "s", None, "none")]
+    files = spark.createDataFrame([("f0", '[{"predicted_label": "yes"}]')], FILES)
+    resolved = E.resolve_payloads(spark.createDataFrame(rows, ENVELOPE), files, E.OUTPUT_RECORD_SCHEMA)
+    assert {r.id: r.rejected for r in resolved.collect()} == {"e0": False, "e1": True}
+    assert "Broadcast" not in resolved._jdf.queryExecution().executedPlan().toString()
