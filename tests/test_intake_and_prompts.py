@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from driftwood.operators.datasets import SmallPool, patterned_prompts
 from driftwood.operators.intake import check_dropped
 from driftwood.plans import benchmark, monitoring, tracing
+from driftwood.sources import envelopes
 
 
 def test_shares_that_warn_and_fail(caplog):
@@ -68,3 +69,12 @@ def test_items_without_a_value_take_no_part(spark):
         patterned_prompts(items, items.filter(F.col("item_id") > 1), "item_id", "{{question}}?", "{{answers[0]}}", 2)
     alone = patterned_prompts(items, items.limit(0), "item_id", "{{question}}?", "{{answers[0]}}", 0).collect()
     assert {(r.item_id, r.prompt, tuple(r.shot_ids)) for r in alone} == {(1, "q?", ()), (4, "r?", ())}
+
+
+def test_only_envelopes_that_name_a_file_are_joined(spark):
+    # Broken payloads made up for the test; the last two rows are copies.
+    logs = spark.createDataFrame([("1", "d", "[]", None), ("2", "d", "[{", "f"), ("3", "e", None, "f"), ("4", "e", None, None), ("5", "f", None, "g"),
+                                  ("6", "g", None, "f"), ("6", "g", None, "f")], "id string, folder string, data string, dataref string")
+    files = spark.createDataFrame([("f", "[1]"), ("g", "{}")], "path string, content string")
+    got = envelopes.readable_envelopes(logs, files)
+    assert sorted(map(tuple, got.collect())) == [("d", False), ("d", True), ("e", False), ("e", True), ("f", False), ("g", True)]
