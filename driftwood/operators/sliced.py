@@ -4,23 +4,22 @@ Neither measure copies the baseline once per slice.
 
 * Jensen-Shannon: baseline-only categories contribute ``p / 2`` each, so the per-slice sum needs only the
   categories the slice has, plus ``(1 - sum of their baseline shares) / 2``.
-* Wasserstein: with ``G(t)``, the integral of the baseline distribution function up to ``t``, equal to
-  ``sum over baseline points b <= t of (t - b) / n_base``, the area between the two functions on each constant
-  piece ``[y_j, y_j+1)`` of a slice's distribution function (height ``c_j``) is
-  ``c_j (s - y_j) - (G(s) - G(y_j)) + (G(y_j+1) - G(s)) - c_j (y_j+1 - s)``, where ``s`` is the first baseline
-  point with share ``>= c_j``, clipped to the piece. ``G`` at every slice point is a running count and sum over
-  one merged value order per feature; ``s`` is found by a running count over one merged share order and an
-  equi-join on rank. Everything is a bucketed running total or an equi-join.
+* Wasserstein and Kolmogorov-Smirnov: each feature's values are cut into ranges. A range holds the distinct values of the
+  baseline and of every slice in it, and how many rows each of them has below it; that is enough for the area and the
+  largest gap between two distribution functions inside the range. Sums and maxima over the ranges are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwood.functions.stats import kolmogorov_pvalue
 from driftwood.operators.drift import MIN_STDDEV, _kl_term
-from driftwood.operators.ordering import running_totals
+from driftwood.operators.ordering import _BUCKET, _default_buckets, _with_buckets
+from driftwood.session import cut_lineage
 
 FEATURE = "feature_name"
 
@@ -42,83 +41,85 @@ def sliced_js(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
         F.lit(0.0), F.col("_t") + 0.5 * (1 - F.col("_seen")))).alias("metric_value"), "target_count")
 
 
-def sliced_ks(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
-    """Kolmogorov-Smirnov test per ``(slice, feature_name)``; inputs are long tables with ``x``.
+def _range_gaps(rows: pd.DataFrame) -> pd.DataFrame:
+    """Area and largest gap between the baseline's and each slice's distribution function inside one range of values.
 
-    Between two values of a slice its distribution function is constant, so the gap to the baseline's is largest at
-    a value of the slice or just before one: the baseline is only counted up to and below each value.
+    Every series has one row with its ``total``, whose ``n`` counts the rows below the range, and one row per distinct value.
+    A slice's function is constant, ``c``, from a value ``left`` to the next, ``right``; the baseline's crosses it at ``s``.
     """
-    values = (base.select(FEATURE, "x", F.lit(1).alias("n")).unionByName(prod.select(FEATURE, "x", F.lit(0).alias("n")))
-              .groupBy(FEATURE, "x").agg(F.sum("n").alias("b")))
-    upto = running_totals(values, [FEATURE], "x", ["b"])
-    own = prod.groupBy(slice_col, FEATURE, "x").agg(F.count(F.lit(1)).alias("c"))
-    sizes = own.groupBy(slice_col, FEATURE).agg(F.sum("c").alias("target_count"))
-    total = base.groupBy(FEATURE).agg(F.count(F.lit(1)).alias("baseline_count"))
-    rows = (running_totals(own, [slice_col, FEATURE], "x", ["c"]).join(upto, [FEATURE, "x"])
-            .join(sizes, [slice_col, FEATURE]).join(F.broadcast(total), FEATURE))
-    at = F.col("cum_b") / F.col("baseline_count") - F.col("cum_c") / F.col("target_count")
-    before = ((F.col("cum_b") - F.col("b")) / F.col("baseline_count")
-              - (F.col("cum_c") - F.col("c")) / F.col("target_count"))
-    gaps = rows.groupBy(slice_col, FEATURE).agg(
-        F.max(F.greatest(F.abs(at), F.abs(before))).alias("statistic"),
-        F.first("baseline_count").alias("baseline_count"), F.first("target_count").alias("target_count"))
-    return gaps.withColumn("p_value", kolmogorov_pvalue(
-        F.col("statistic"), F.col("baseline_count").cast("double"), F.col("target_count").cast("double")))
-
-
-def sliced_wasserstein(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
-    """Normalised Wasserstein distance per ``(slice, feature_name)``; inputs are long tables with ``x``."""
-    # Baseline: distinct points with share F, integral G and rank.
-    bd = base.groupBy(FEATURE, "x").agg(F.count(F.lit(1)).alias("n")).withColumn("nx", F.col("x") * F.col("n")) \
-        .withColumn("one", F.lit(1))
-    stats = base.groupBy(FEATURE).agg(F.count(F.lit(1)).alias("nb"), F.max("x").alias("xmax"),
-                                      F.avg("x").alias("xmean"), F.stddev_samp("x").alias("sd"))
-    bcum = running_totals(bd, [FEATURE], "x", ["n", "nx", "one"]).join(stats, FEATURE)
-    base_pts = bcum.select(FEATURE, "x", (F.col("cum_n") / F.col("nb")).alias("share"),
-                           ((F.col("cum_n") * F.col("x") - F.col("cum_nx")) / F.col("nb")).alias("g"),
-                           (F.col("cum_one") - 1).alias("rank"))
-
-    # Slices: distinct points with their distribution height c and the next point.
-    pd_ = prod.groupBy(slice_col, FEATURE, "x").agg(F.count(F.lit(1)).alias("n"))
-    pcum = running_totals(pd_, [slice_col, FEATURE], "x", ["n"], next_order="x_next")
-    sizes = pd_.groupBy(slice_col, FEATURE).agg(F.sum("n").alias("target_count"), F.min("x").alias("ymin"))
-    pts = pcum.join(sizes, [slice_col, FEATURE]).withColumn("c", F.col("cum_n") / F.col("target_count"))
-
-    # G at every slice point: running baseline count and sum in one merged value order per feature.
-    merged = bd.select(FEATURE, "x", F.lit(0).alias("kind"), F.lit("").alias("_s"),
-                       F.col("n").alias("bn"), F.col("nx").alias("bnx")).unionByName(
-        pts.select(FEATURE, "x", F.lit(1).alias("kind"), F.col(slice_col).cast("string").alias("_s"),
-                   F.lit(0).cast("long").alias("bn"), F.lit(0.0).alias("bnx")))
-    mcum = running_totals(merged, [FEATURE], ["x", "kind", "_s"], ["bn", "bnx"]).filter(F.col("kind") == 1) \
-        .join(stats.select(FEATURE, "nb"), FEATURE)
-    g_at = mcum.select(F.col("_s").alias("_slice"), FEATURE, "x",
-                       ((F.col("cum_bn") * F.col("x") - F.col("cum_bnx")) / F.col("nb")).alias("ga"))
-
-    # First baseline point with share >= c: count baseline points with a smaller share in one share order.
-    by_share = base_pts.select(FEATURE, "share", F.lit(1).alias("kind"), F.lit("").alias("_s"),
-                               F.lit(0.0).alias("x"), F.lit(1).alias("ind")).unionByName(
-        pts.select(FEATURE, F.col("c").alias("share"), F.lit(0).alias("kind"),
-                   F.col(slice_col).cast("string").alias("_s"), "x", F.lit(0).alias("ind")))
-    scum = running_totals(by_share, [FEATURE], ["share", "kind", "_s", "x"], ["ind"]).filter(F.col("kind") == 0)
-    star = scum.select(F.col("_s").alias("_slice"), FEATURE, "x", F.col("cum_ind").alias("rank")).join(
-        base_pts.select(FEATURE, "rank", F.col("x").alias("xs"), F.col("g").alias("gs")), [FEATURE, "rank"], "left")
-
-    seg = (pts.withColumn("_slice", F.col(slice_col).cast("string"))
-           .join(g_at, ["_slice", FEATURE, "x"])
-           .join(g_at.select("_slice", FEATURE, F.col("x").alias("x_next"), F.col("ga").alias("gb")),
-                 ["_slice", FEATURE, "x_next"], "left")
-           .join(star.select("_slice", FEATURE, "x", "xs", "gs"), ["_slice", FEATURE, "x"], "left")
-           .join(stats, FEATURE))
-    a, b, c = F.col("x"), F.col("x_next"), F.col("c")
-    s = F.least(F.greatest(F.col("xs"), a), b)
-    gs = F.when(F.col("xs") <= a, F.col("ga")).when(F.col("xs") >= b, F.col("gb")).otherwise(F.col("gs"))
-    piece = c * (s - a) - (gs - F.col("ga")) + (F.col("gb") - gs) - c * (b - s)
-    # Past the last slice point the slice's function is 1: the area is the baseline mass still to come.
-    tail = F.col("xmax") - a - (F.col("xmax") - F.col("xmean")) + F.col("ga")
-    head = F.when(a == F.col("ymin"), F.col("ga")).otherwise(F.lit(0.0))
-    area = head + F.when(b.isNull(), tail).otherwise(piece)
-    w = seg.groupBy(slice_col, FEATURE).agg(
-        F.sum(area).alias("_area"), F.first("target_count").alias("target_count"), F.first("sd").alias("sd"))
-    return w.select(slice_col, FEATURE, (F.greatest(F.lit(0.0), F.col("_area"))
-                                         / F.greatest(F.coalesce("sd", F.lit(0.0)), F.lit(MIN_STDDEV)))
-                    .alias("metric_value"), "target_count")
+    base = rows[rows["_base"]].sort_values("x")
+    first = base[base["total"].notna()]
+    rows = rows[~rows["_base"]]
+    if first.empty or rows.empty:
+        return pd.DataFrame({"slice": [], FEATURE: [], "area": [], "gap": []})
+    start, end, size, below = first.iloc[0][["x", "end", "total", "n"]].astype(float)
+    points = base[base["total"].isna()]
+    values, counts = points["x"].to_numpy(), points["n"].to_numpy()
+    upto = below + np.append(0, np.cumsum(counts))
+    moments = np.append(0, np.cumsum(counts * (values - start)))
+    shares = upto / size
+
+    def integral(x: np.ndarray) -> np.ndarray:
+        passed = np.searchsorted(values, x, "right")
+        return (upto[passed] * (x - start) - moments[passed]) / size
+
+    rows = rows.assign(_slice=pd.factorize(rows["slice"])[0], _point=rows["total"].isna()).sort_values(["_slice", "_point", "x"])
+    heads = np.flatnonzero(~rows["_point"])
+    lengths = np.diff(np.append(heads, len(rows)))
+    n, left = rows["n"].to_numpy(), rows["x"].to_numpy()
+    running = np.cumsum(n)
+    c = (running - np.repeat(running[heads] - n[heads], lengths)) / np.repeat(rows["total"].to_numpy()[heads], lengths)
+    right = np.append(left[1:], end)
+    right[heads[1:] - 1] = end
+    s = np.clip(np.concatenate([[start], values, [end]])[np.searchsorted(shares, c)], left, right)
+    area = c * (2 * s - left - right) + integral(left) + integral(right) - 2 * integral(s)
+    gap = np.maximum(np.abs(shares[np.searchsorted(values, left, "right")] - c), np.abs(shares[np.searchsorted(values, right)] - c))
+    return pd.DataFrame({"slice": rows["slice"].to_numpy()[heads], FEATURE: rows[FEATURE].to_numpy()[heads],
+                         "area": np.add.reduceat(area, heads), "gap": np.maximum.reduceat(np.where(right > left, gap, 0.0), heads)})
+
+
+def distribution_gaps(base: DataFrame, prod: DataFrame, slice_col: str) -> DataFrame:
+    """Distribution functions of every ``(slice, feature_name)`` against the baseline's; inputs are long tables with ``x``.
+
+    Returns the ``area`` between the two functions, their largest ``gap``, ``baseline_count``, ``target_count`` and the
+    baseline's standard deviation ``sd``.
+    """
+    kind = dict(prod.dtypes)[slice_col]
+    series = ["slice", "_base", FEATURE]
+    n = F.count(F.lit(1)).alias("n")
+    points = prod.filter(F.col(slice_col).isNotNull()).groupBy(F.col(slice_col).alias("slice"), FEATURE, "x").agg(n).withColumn(
+        "_base", F.lit(False)).unionByName(base.groupBy(FEATURE, "x").agg(n).select(
+            F.lit(None).cast(kind).alias("slice"), F.lit(True).alias("_base"), FEATURE, "x", "n"))
+    points = cut_lineage(points)
+    points = cut_lineage(_with_buckets(points, [FEATURE], "x", _default_buckets(points), few_groups=True))
+
+    held = points.groupBy(*series, _BUCKET).agg(F.sum("n").alias("n"))
+    following = Window.partitionBy(FEATURE).orderBy(_BUCKET)
+    ranges = points.groupBy(FEATURE, _BUCKET).agg(F.min("x").alias("x"), F.max("x").alias("_last")).select(
+        FEATURE, _BUCKET, "x", F.coalesce(F.lead("x").over(following), "_last").alias("end"))
+    # Every series has a row in every range, also where it has no values.
+    everywhere = held.select(*series).distinct().join(F.broadcast(ranges), FEATURE).select(*series, _BUCKET, F.lit(0).cast("long").alias("n"))
+    whole = Window.partitionBy(*series)
+    before = whole.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    openings = held.unionByName(everywhere).groupBy(*series, _BUCKET).agg(F.sum("n").alias("n")).select(
+        *series, _BUCKET, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"), F.sum("n").over(whole).alias("total")).join(
+        F.broadcast(ranges), [FEATURE, _BUCKET])
+    gaps = openings.unionByName(points, allowMissingColumns=True).groupBy(FEATURE, _BUCKET).applyInPandas(
+        _range_gaps, f"slice {kind}, {FEATURE} string, area double, gap double")
+
+    stats = base.groupBy(FEATURE).agg(F.count(F.lit(1)).alias("baseline_count"), F.stddev_samp("x").alias("sd"))
+    sizes = held.filter(~F.col("_base")).groupBy("slice", FEATURE).agg(F.sum("n").alias("target_count"))
+    return gaps.groupBy("slice", FEATURE).agg(F.sum("area").alias("area"), F.max("gap").alias("gap")).join(
+        sizes, ["slice", FEATURE]).join(F.broadcast(stats), FEATURE).withColumnRenamed("slice", slice_col)
+
+
+def sliced_ks(gaps: DataFrame, slice_col: str) -> DataFrame:
+    """Kolmogorov-Smirnov test per ``(slice, feature_name)`` from their ``distribution_gaps``."""
+    return gaps.select(slice_col, FEATURE, F.col("gap").alias("statistic"), "baseline_count", "target_count", kolmogorov_pvalue(
+        F.col("gap"), F.col("baseline_count").cast("double"), F.col("target_count").cast("double")).alias("p_value"))
+
+
+def sliced_wasserstein(gaps: DataFrame, slice_col: str) -> DataFrame:
+    """Normalised Wasserstein distance per ``(slice, feature_name)`` from their ``distribution_gaps``."""
+    return gaps.select(slice_col, FEATURE, (F.greatest(F.lit(0.0), F.col("area")) / F.greatest(
+        F.coalesce("sd", F.lit(0.0)), F.lit(MIN_STDDEV))).alias("metric_value"), "target_count")

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 
+from driftwood.operators.sliced import distribution_gaps
 from driftwood.plans import monitoring as M
 
 
@@ -41,3 +42,19 @@ def test_drift_by_source_matches_brute_force(spark, data_dir):
         else:
             expect = js(b[r.feature_name].to_numpy(), sub)
         assert np.isclose(r.metric_value, expect, rtol=1e-7, atol=1e-9), (r.source, r.feature_name)
+
+
+def test_areas_and_gaps_over_many_ranges(spark):
+    # Made-up values with many ties, so that ranges differ in size and some slices have none in a range.
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 60, 400).astype(float)
+    slices = {"a": rng.normal(30, 9, 300), "b": np.full(5, 70.0), "c": rng.integers(-20, 10, 50).astype(float)}
+    got = distribution_gaps(
+        spark.createDataFrame([("f", float(x)) for x in base], "feature_name string, x double"),
+        spark.createDataFrame([(s, "f", float(x)) for s, v in slices.items() for x in v], "source string, feature_name string, x double"), "source")
+    found = {r.source: r for r in got.collect()}
+    for name, values in slices.items():
+        every = np.unique(np.concatenate([base, values]))
+        gaps = np.abs(np.searchsorted(np.sort(base), every, "right") / 400 - np.searchsorted(np.sort(values), every, "right") / len(values))
+        assert np.isclose(found[name].area, np.sum(gaps[:-1] * np.diff(every))) and np.isclose(found[name].gap, gaps.max())
+        assert (found[name].baseline_count, found[name].target_count) == (400, len(values))
