@@ -193,10 +193,9 @@ def hashing_embedder(dim: int = 64) -> Callable[[pd.Series], pd.Series]:
     def embed(texts: pd.Series) -> pd.Series:
         out = []
         for t in texts:
-            v = np.zeros(dim)
-            for w in (t or "").lower().split():
-                h = zlib.crc32(w.encode("utf-8"))
-                v[h % dim] += 1.0 if (h >> 16) & 1 else -1.0
+            words = (t or "").lower().split()
+            h = np.fromiter((zlib.crc32(w.encode("utf-8")) for w in words), np.int64, len(words))
+            v = np.bincount(h % dim, np.where((h >> 16) & 1, 1.0, -1.0), dim)
             n = np.linalg.norm(v)
             out.append((v / n if n else v).tolist())
         return pd.Series(out)
