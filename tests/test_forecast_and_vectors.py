@@ -79,3 +79,15 @@ def test_nearest_neighbours_exact(spark, band):
         order = np.lexsort((ids, -s[q]))[:4]
         g = got[got.vec_id == q].sort_values("rank")
         assert np.allclose(g.score.to_numpy(), s[q][order], atol=1e-9)
+
+
+def test_vectors_are_sent_to_as_many_tasks_in_large_tables_as_in_small_ones(spark):
+    assert V.part_count(2_000, 64) == V.part_count(1_200_000, 64)
+    vectors = spark.range(40).selectExpr("id AS vec_id", "array(1.0D) AS v")
+    groups = {}
+    for r in V.paired_parts(vectors, 5).collect():
+        groups.setdefault((r.low, r.high), ([], []))[r.first].append(r.vec_id)
+    assert sum(len(a) + len(b) for a, b in groups.values()) == 40 * 5
+    met = [frozenset(p) for (low, high), (a, b) in groups.items()
+           for p in ([(x, y) for x in b for y in b if x < y] if low == high else [(x, y) for x in a for y in b])]
+    assert len(met) == len(set(met)) == 40 * 39 // 2
